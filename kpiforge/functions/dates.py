@@ -53,7 +53,7 @@ def calendar_columns(day: Column) -> dict[str, Column]:
 
 def parse_date(text: Column, fmt: str = "yyyy-MM-dd") -> Column:
     """Date from text in one layout; text that is no valid date gives NULL."""
-    return F.try_to_date(text, F.lit(fmt)) if hasattr(F, "try_to_date") else F.to_date(text, fmt)
+    return F.try_to_date(text, fmt)
 
 
 def parse_timestamp(text: Column, formats: list[str]) -> Column:
