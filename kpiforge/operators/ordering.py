@@ -6,6 +6,11 @@ partition on the order, sort inside each partition, count each partition,
 and add the counts of all earlier partitions. Only one row per partition
 reaches the broadcast side, so its size is bounded by the partition count,
 not by the data.
+
+Range boundaries come from sampling, which may differ between two
+executions of the same plan. The partitioned rows are therefore written
+once to the shared working folder, and both the partition counts and the
+positions are read from that one copy.
 """
 
 from __future__ import annotations
@@ -15,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpiforge.sources.sinks import new_run_dir, write_table
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -25,9 +32,10 @@ def with_positions(df: DataFrame, order: Sequence[str | Column], name: str = "po
     partition's row count, and hence every offset, does not depend on how
     ties are ordered inside it.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
+    tagged = write_table(ranged.withColumn("_mid", F.monotonically_increasing_id()), new_run_dir(spark, "positions"))
     part = F.shiftright(F.col("_mid"), _ROW_BITS)
     sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
