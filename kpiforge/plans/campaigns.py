@@ -99,11 +99,12 @@ def campaign_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def campaign_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return box_stats(_year_days(spark, tables_dir), ["campaign_name"], "romi", whis=2.0)
+    """Box statistics per campaign; a campaign has at most one row per day, so a window per campaign is safe."""
+    return box_stats(_year_days(spark, tables_dir), ["campaign_name"], "romi", whis=2.0, method="window")
 
 
 def campaign_box_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = box_outliers(_year_days(spark, tables_dir), ["campaign_name"], "romi", whis=2.0)
+    out = box_outliers(_year_days(spark, tables_dir), ["campaign_name"], "romi", whis=2.0, method="window")
     return out.select("ad_date", "campaign_name", "romi", "side")
 
 
