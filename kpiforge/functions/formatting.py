@@ -10,7 +10,8 @@ def round_half_even(x: Column, scale: int) -> Column:
     """Round a double to ``scale`` places the way NumPy does.
 
     The value is scaled, rounded to the nearest integer with ties to even and
-    scaled back, so 12.125 gives 12.12 and 2.675 (stored just below) 2.67.
+    scaled back, exactly as ``numpy.round``: 12.125 gives 12.12, and 2.675
+    gives 2.68 because 2.675 * 100 is exactly 267.5 in floating point.
     """
     factor = float(10**scale)
     return F.rint(x.cast("double") * factor) / factor

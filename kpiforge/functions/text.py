@@ -82,8 +82,10 @@ def contains_ignore_case(text: Column, needle: str) -> Column:
 def distinct_code_points(text: Column) -> Column:
     """Number of distinct Unicode code points in ``text``; NULL stays NULL.
 
-    Splitting on the empty pattern with the dot-all flag yields one element
-    per code point, line breaks included; empty text gives an empty array.
+    Splitting on the empty pattern yields one element per code point (a
+    character outside the Basic Multilingual Plane stays whole), line breaks
+    included. Empty text splits into one empty element, so it is handled
+    apart and gives 0.
     """
-    chars = F.regexp_extract_all(text, F.lit("(?s)."), 0)
-    return F.when(text.isNotNull(), F.size(F.array_distinct(chars)))
+    chars = F.split(text, "")
+    return F.when(text == "", F.lit(0)).when(text.isNotNull(), F.size(F.array_distinct(chars)))
