@@ -2,17 +2,24 @@
 
 A :class:`KeyedSums` table holds, per key, sums (and counts) of measures.
 Merging a batch aggregates the batch to the same grain, unions it with the
-current state and re-aggregates; NULL keys group together and a sum whose
-inputs are all NULL stays NULL, exactly as a full recomputation would give.
-Raw history is never read again: each merge costs the batch plus the
-compact state.
-
-Every merge writes a complete new state version named after its batch
-(``state/batch_id=<n>``) and then records the batch as applied
-(``applied/batch_id=<n>``). Both writes overwrite their own folder, so a
-merge interrupted at any point can simply be run again: an applied batch is
-skipped, and a half-written version is rewritten from the previous one,
-which is kept. Batches must be applied in increasing id order.
+current rows of the months the batch touches and re-aggregates; NULL keys
+group together and a sum whose inputs are all NULL stays NULL, exactly as a
+full recomputation would give. Raw history is never read again, and months
+a batch does not touch are neither read nor rewritten, so a merge costs the
+batch plus the touched months' compact state.
+
+Layout under the table's folder:
+
+* ``state/v=<batch>/month=<yyyymm>/``: the rows of one month as of a batch;
+* ``versions/batch_id=<batch>/``: the months that batch rewrote;
+* ``applied/batch_id=<batch>/``: the record that the batch is complete.
+
+The current table takes, for every month, the newest version written by an
+applied batch; the join on the partition columns lets Spark prune every
+other version's files. Every write overwrites its own folder, so a merge
+interrupted at any point can be run again: a completed batch is skipped,
+and a partly written one is rewritten from the versions it started from.
+Batches must be applied in increasing id order.
 """
 
 from __future__ import annotations
@@ -27,45 +34,65 @@ from pyspark.sql.utils import AnalysisException
 
 @dataclass(frozen=True)
 class KeyedSums:
-    """A table of per-key sums kept under ``path``.
+    """A table of per-key sums kept under ``path``, versioned by month.
 
     ``sums`` maps an output column to the input expression it sums; ``counts``
-    lists output columns that count input rows.
+    lists output columns that count input rows; ``month`` is the name of the
+    date key whose calendar month partitions the table.
     """
 
     path: str
     keys: Sequence[str]
     sums: dict[str, Column]
+    month: str
     counts: Sequence[str] = ()
     sum_types: dict[str, str] | None = None
 
-    def _partials(self, batch: DataFrame) -> DataFrame:
-        aggs = [F.sum(expr).alias(name) for name, expr in self.sums.items()]
-        aggs += [F.count(F.lit(1)).alias(name) for name in self.counts]
-        return self._typed(batch.groupBy(*self.keys).agg(*aggs))
+    @property
+    def _measures(self) -> list[str]:
+        return [*self.sums, *self.counts]
 
     def _typed(self, df: DataFrame) -> DataFrame:
         types = self.sum_types or {}
         return df.select(*self.keys, *[F.col(c).cast(types[c]) if c in types else F.col(c) for c in self._measures])
 
-    @property
-    def _measures(self) -> list[str]:
-        return [*self.sums, *self.counts]
+    def _with_month(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("month", (F.year(self.month) * 100 + F.month(self.month)).cast("int"))
 
-    def applied_batches(self, spark: SparkSession) -> list[int]:
-        """Ids of the batches merged so far, in order."""
+    def _partials(self, batch: DataFrame) -> DataFrame:
+        aggs = [F.sum(expr).alias(name) for name, expr in self.sums.items()]
+        aggs += [F.count(F.lit(1)).alias(name) for name in self.counts]
+        return self._typed(batch.groupBy(*self.keys).agg(*aggs))
+
+    def _read(self, spark: SparkSession, folder: str) -> DataFrame | None:
         try:
-            rows = spark.read.parquet(f"{self.path}/applied").select("batch_id").distinct().collect()
+            return spark.read.parquet(f"{self.path}/{folder}")
         except AnalysisException:
+            return None
+
+    def applied_batches(self, spark: SparkSession) -> list[int]:
+        """Ids of the batches merged so far, in order (a short list of batch ids)."""
+        applied = self._read(spark, "applied")
+        if applied is None:
             return []
-        return sorted(int(r.batch_id) for r in rows)
+        return sorted(int(r.batch_id) for r in applied.select("batch_id").distinct().collect())
+
+    def _current(self, spark: SparkSession, applied: list[int]) -> DataFrame | None:
+        versions = self._read(spark, "versions")
+        if not applied or versions is None:
+            return None
+        latest = (
+            versions.where(F.col("batch_id").isin(applied))
+            .groupBy("month")
+            .agg(F.max("batch_id").alias("v"))
+        )
+        state = spark.read.parquet(f"{self.path}/state")
+        return state.join(latest, ["v", "month"], "left_semi")
 
     def state(self, spark: SparkSession) -> DataFrame | None:
         """The table after the last applied batch, or None before the first."""
-        applied = self.applied_batches(spark)
-        if not applied:
-            return None
-        return spark.read.parquet(f"{self.path}/state/batch_id={applied[-1]}")
+        current = self._current(spark, self.applied_batches(spark))
+        return None if current is None else current.select(*self.keys, *self._measures)
 
     def merge(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> bool:
         """Merge one batch; returns False when the batch was already applied."""
@@ -74,11 +101,18 @@ class KeyedSums:
             return False
         if applied and batch_id < applied[-1]:
             raise ValueError(f"batch {batch_id} arrives after batch {applied[-1]} was applied")
-        partials = self._partials(batch)
-        previous = self.state(spark)
-        combined = partials if previous is None else previous.unionByName(partials)
-        merged = self._typed(combined.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self._measures]))
-        merged.write.mode("overwrite").parquet(f"{self.path}/state/batch_id={batch_id}")
+        partials = self._with_month(self._partials(batch))
+        months = partials.select("month").distinct()
+        previous = self._current(spark, applied)
+        combined = partials
+        if previous is not None:
+            touched = previous.join(months, "month", "left_semi").select(*self.keys, *self._measures, "month")
+            combined = touched.unionByName(partials)
+        merged = combined.groupBy(*self.keys, "month").agg(*[F.sum(c).alias(c) for c in self._measures])
+        merged = merged.select(*self._typed(merged).columns, "month")
+        merged.write.mode("overwrite").partitionBy("month").parquet(f"{self.path}/state/v={batch_id}")
+        written = spark.read.parquet(f"{self.path}/state/v={batch_id}").select("month").distinct()
+        written.write.mode("overwrite").parquet(f"{self.path}/versions/batch_id={batch_id}")
         marker = spark.range(1).select(F.current_timestamp().alias("applied_at"))
         marker.write.mode("overwrite").parquet(f"{self.path}/applied/batch_id={batch_id}")
         return True
@@ -93,7 +127,7 @@ DAILY_TOTAL_SUMS = {"t_spend": "spend", "t_impressions": "impressions", "t_click
 def daily_totals_table(path: str) -> KeyedSums:
     """Daily ad totals per channel, campaign and ad set, every group kept (spend totals may be 0 or NULL)."""
     return KeyedSums(
-        path, DAILY_TOTAL_KEYS, {k: F.col(v) for k, v in DAILY_TOTAL_SUMS.items()},
+        path, DAILY_TOTAL_KEYS, {k: F.col(v) for k, v in DAILY_TOTAL_SUMS.items()}, month="ad_date",
         sum_types={k: "bigint" for k in DAILY_TOTAL_SUMS},
     )
 
@@ -121,8 +155,8 @@ MONTHLY_REVENUE_KEYS = ["payment_month", "user_id", "game_name"]
 def monthly_revenue_table(path: str) -> KeyedSums:
     """Revenue and payment count per month, user and game."""
     return KeyedSums(
-        path, MONTHLY_REVENUE_KEYS, {"total_revenue": F.col("revenue_amount_usd")}, counts=["payment_count"],
-        sum_types={"total_revenue": "decimal(28,2)", "payment_count": "bigint"},
+        path, MONTHLY_REVENUE_KEYS, {"total_revenue": F.col("revenue_amount_usd")}, month="payment_month",
+        counts=["payment_count"], sum_types={"total_revenue": "decimal(28,2)", "payment_count": "bigint"},
     )
 
 
