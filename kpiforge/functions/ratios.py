@@ -24,21 +24,64 @@ def _as_int(col: Column, input_scale: int) -> Column:
     return wide
 
 
-def rounded_ratio(num: Column, den: Column, scale: int, input_scale: int = 0) -> Column:
+_LONG_MIN = -(2**63)
+
+
+def _scaled(q: Column, scale: int) -> Column:
+    out = q.cast(_WIDE)
+    if scale:
+        out = out * F.lit(Decimal(1).scaleb(-scale))
+    return out.cast(f"decimal(38,{scale})")
+
+
+def _decimal_quotient(n: Column, d: Column) -> Column:
+    """Exact ``(2|n| + |d|) // (2|d|)`` on decimal integers.
+
+    Decimal division keeps six places and rounds half up, so its floor can
+    only overshoot the true floor by one; the product check corrects that.
+    """
+    a, b = F.abs(n) * 2 + F.abs(d), F.abs(d) * 2
+    q0 = F.floor(a / b).cast(_WIDE)
+    return F.when(q0 * b > a, q0 - 1).otherwise(q0)
+
+
+def _decimal_path(num: Column, den: Column, scale: int, input_scale: int) -> Column:
+    n = _as_int(num, input_scale) * F.lit(10**scale)
+    d = _as_int(den, input_scale)
+    q = _decimal_quotient(n, d)
+    return _scaled(F.when((n < 0) != (d < 0), -q).otherwise(q), scale)
+
+
+def _long_path(num: Column, den: Column, scale: int) -> Column:
+    """The same rounding on 64-bit integers; NULL whenever a step would overflow."""
+    n = F.try_multiply(num, F.lit(10**scale))
+    ok = n.isNotNull() & den.isNotNull() & (n != _LONG_MIN) & (den != _LONG_MIN)
+    a = F.try_add(F.try_multiply(F.abs(F.when(ok, n)), F.lit(2)), F.abs(F.when(ok, den)))
+    b = F.try_multiply(F.abs(F.when(ok, den)), F.lit(2))
+    q = F.call_function("div", a, b)
+    return _scaled(F.when((n < 0) != (den < 0), -q).otherwise(q), scale)
+
+
+def rounded_ratio(
+    num: Column, den: Column, scale: int, input_scale: int = 0, num_long: Column | None = None
+) -> Column:
     """``num / den`` rounded half away from zero to ``scale`` places.
 
     ``num`` and ``den`` are exact numbers with at most ``input_scale`` decimal
     places. The result is ``decimal(38, scale)`` and NULL when ``den`` is 0 or
-    either side is NULL. The quotient is taken with integer division of
+    either side is NULL. The quotient is the integer division of
     ``2|n| + |d|`` by ``2|d|``, which is exact half-away-from-zero rounding.
+
+    Integer inputs take a 64-bit path first (``num_long``, when given, is the
+    numerator computed in 64-bit integers with ``try_`` arithmetic); only rows
+    where that would overflow fall back to 38-digit decimals, which are exact
+    but several times slower.
     """
-    n = _as_int(num, input_scale) * F.lit(10**scale)
-    d = _as_int(den, input_scale)
-    q = F.call_function("div", F.abs(n) * 2 + F.abs(d), F.abs(d) * 2).cast(_WIDE)
-    signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
-    if scale:
-        signed = signed * F.lit(Decimal(1).scaleb(-scale))
-    return F.when(d != 0, signed.cast(f"decimal(38,{scale})"))
+    exact = _decimal_path(num, den, scale, input_scale)
+    if input_scale:
+        return F.when(den != 0, exact)
+    fast = _long_path(num_long if num_long is not None else num.try_cast("long"), den.try_cast("long"), scale)
+    return F.when(den != 0, F.coalesce(fast, exact))
 
 
 def percent_change(current: Column, previous: Column, scale: int, input_scale: int) -> Column:
@@ -64,10 +107,13 @@ def ad_kpis(clicks: Column, impressions: Column, spend: Column, value: Column, s
         return c.cast(_WIDE)
 
     return {
-        "ctr": rounded_ratio(big(clicks) * 100, impressions, scales["ctr"]),
-        "cpc": rounded_ratio(big(spend), clicks, scales["cpc"]),
-        "cpm": rounded_ratio(big(spend) * 1000, impressions, scales["cpm"]),
-        "romi": rounded_ratio((big(value) - big(spend)) * 100, spend, scales["romi"]),
+        "ctr": rounded_ratio(big(clicks) * 100, impressions, scales["ctr"], num_long=F.try_multiply(clicks, F.lit(100))),
+        "cpc": rounded_ratio(big(spend), clicks, scales["cpc"], num_long=spend),
+        "cpm": rounded_ratio(big(spend) * 1000, impressions, scales["cpm"], num_long=F.try_multiply(spend, F.lit(1000))),
+        "romi": rounded_ratio(
+            (big(value) - big(spend)) * 100, spend, scales["romi"],
+            num_long=F.try_multiply(F.try_subtract(value, spend), F.lit(100)),
+        ),
     }
 
 

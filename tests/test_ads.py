@@ -89,3 +89,16 @@ def test_union_is_by_name_and_conserves_measures(spark, sf001):
     by_source = {r.source: r.s for r in facts.groupBy("source").agg(F.sum("impressions").alias("s")).collect()}
     assert by_source["Facebook"] == fb.agg(F.sum("impressions")).first()[0]
     assert by_source["Google"] == google.agg(F.sum("impressions")).first()[0]
+
+
+def test_rounding_survives_64_bit_overflow(spark):
+    from decimal import ROUND_HALF_UP
+
+    from kpiforge.functions.ratios import rounded_ratio
+
+    big = 9223372036854775807
+    pairs = [(big, 1), (-big, 3), (big, -7), (123456789012345678, 10), (-5, 2)]
+    df = spark.createDataFrame(pairs, "n bigint, d bigint")
+    got = [r[0] for r in df.select(rounded_ratio(F.col("n").cast("decimal(38,0)") * 100, F.col("d"), 2)).collect()]
+    want = [(Decimal(n) * 100 / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) for n, d in pairs]
+    assert got == want
