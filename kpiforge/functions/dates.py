@@ -2,12 +2,34 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+@dataclass(frozen=True)
+class TimeLayout:
+    """A text layout of a timestamp: a whole-text pattern and the field of each group.
+
+    Fields are ``year``, ``month``, ``day``, ``hour``, ``minute`` and
+    ``second``; a layout without seconds reads them as 0.
+    """
+
+    name: str
+    pattern: str
+    fields: tuple[str, ...]
+
+
+_DMY = r"^(\d{1,2})\.(\d{1,2})\.(\d{4}) (\d{2}):(\d{2})\z"
+
 # Application time text arrives in these layouts; the first that fits wins,
 # so an ambiguous '01.02.2022 10:00' reads month first (2 January).
-APPLICATION_TIME_FORMATS = ["yyyy-MM-dd HH:mm:ss", "M.d.yyyy HH:mm", "d.M.yyyy HH:mm"]
+APPLICATION_TIME_FORMATS = [
+    TimeLayout("yyyy-MM-dd HH:mm:ss", r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z",
+               ("year", "month", "day", "hour", "minute", "second")),
+    TimeLayout("M.d.yyyy HH:mm", _DMY, ("month", "day", "year", "hour", "minute")),
+    TimeLayout("d.M.yyyy HH:mm", _DMY, ("day", "month", "year", "hour", "minute")),
+]
 
 
 def month_start(day: Column) -> Column:
@@ -56,12 +78,18 @@ def parse_date(text: Column, fmt: str = "yyyy-MM-dd") -> Column:
     return F.try_to_date(text, fmt)
 
 
-def parse_timestamp(text: Column, formats: list[str]) -> Column:
+def parse_timestamp(text: Column, layouts: list[TimeLayout]) -> Column:
     """Timestamp without time zone from text in the first layout that fits.
 
-    Each layout must match the whole text and name a real calendar time;
-    anything else, including blanks and junk, gives NULL. Assumes a UTC
-    session, so the wall-clock time survives the conversion unchanged.
+    A layout must match the whole text and name a real calendar time (no
+    30 February, no hour 24); anything else, including blanks and junk,
+    gives NULL. The parts are read with a regular expression and assembled
+    with ``try_make_timestamp_ntz``, so the session time zone plays no part.
     """
-    attempts = [F.try_to_timestamp(text, F.lit(fmt)) for fmt in formats]
-    return F.coalesce(*attempts).cast("timestamp_ntz")
+    attempts = []
+    for layout in layouts:
+        part = {f: F.regexp_extract(text, layout.pattern, i + 1).cast("int") for i, f in enumerate(layout.fields)}
+        seconds = part.get("second", F.lit(0))
+        built = F.try_make_timestamp_ntz(part["year"], part["month"], part["day"], part["hour"], part["minute"], seconds)
+        attempts.append(F.when(text.rlike(layout.pattern), built))
+    return F.coalesce(*attempts)

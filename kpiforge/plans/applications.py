@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.functions.dates import APPLICATION_TIME_FORMATS, is_weekend, iso_year_week, parse_timestamp
+from kpiforge.functions.dates import APPLICATION_TIME_FORMATS, TimeLayout, is_weekend, iso_year_week, parse_timestamp
 from kpiforge.functions.formatting import fixed_decimals
 from kpiforge.operators.profiling import describe_numeric
 from kpiforge.sources.sinks import write_report
@@ -32,7 +32,7 @@ def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     )
 
 
-def normalize_times(df: DataFrame, text: str = "applied_at", formats: list[str] = APPLICATION_TIME_FORMATS) -> DataFrame:
+def normalize_times(df: DataFrame, text: str = "applied_at", formats: list[TimeLayout] = APPLICATION_TIME_FORMATS) -> DataFrame:
     """Add ``applied_ts`` parsed with the first fitting format and an ``unparsed`` flag."""
     ts = parse_timestamp(F.col(text), formats)
     return df.withColumn("applied_ts", ts).withColumn("unparsed", F.col("applied_ts").isNull())

@@ -83,26 +83,24 @@ def run_daily_conversion_stream(
 ) -> None:
     """Consume all new exposure files and update the per-day, per-group counts.
 
-    Days are UTC calendar days of the timestamp (a UTC session is assumed).
-    With ``lateness`` (such as ``"3 days"``) a watermark drops rows that are
+    Days are the calendar dates of the timestamp, whatever the session time
+    zone. With ``lateness`` (such as ``"3 days"``) a watermark drops rows that are
     later than that behind the newest timestamp seen and frees the state of
-    closed days. Without it no row is ever dropped; the state then keeps one
+    closed days; its daily windows assume a UTC session. Without it no row
+    is ever dropped; the state then keeps one
     row per day and group, which grows with the calendar, not the data.
     """
     events = read_exposure_stream(spark, source_dir).where(
         F.col("timestamp").isNotNull() & F.col("test_group").isNotNull()
     )
-    # Watermarks need a zoned timestamp; in a UTC session the wall-clock time is kept.
-    events = events.withColumn("event_time", F.col("timestamp").cast("timestamp"))
-    if lateness is not None:
-        events = events.withWatermark("event_time", lateness)
-    counts = (
-        events.groupBy(F.window("event_time", "1 day").alias("day"), "test_group")
-        .agg(F.count("conversion").alias("users_count"), F.sum("conversion").alias("conversions"))
-        .select(
-            F.to_date(F.col("day.start")).alias("date"), "test_group", "users_count",
-            F.coalesce(F.col("conversions"), F.lit(0)).cast("bigint").alias("conversions"),
-        )
+    if lateness is None:
+        grouped = events.groupBy(F.to_date("timestamp").alias("date"), "test_group")
+    else:
+        # Watermarks need a zoned timestamp; in a UTC session the wall-clock time is kept.
+        timed = events.withColumn("event_time", F.col("timestamp").cast("timestamp")).withWatermark("event_time", lateness)
+        grouped = timed.groupBy(F.to_date(F.window("event_time", "1 day").start).alias("date"), "test_group")
+    counts = grouped.agg(F.count("conversion").alias("users_count"), F.sum("conversion").alias("conversions")).select(
+        "date", "test_group", "users_count", F.coalesce(F.col("conversions"), F.lit(0)).cast("bigint").alias("conversions")
     )
     _run(counts, state_dir, target_dir, "ab_daily_conversion")
 

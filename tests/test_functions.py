@@ -41,10 +41,12 @@ def test_romanize_examples(spark):
 
 
 def test_mixed_time_formats(spark):
-    texts = ["2022-03-04 05:06:07", "01.02.2022 10:00", "13.02.2022 10:00", "31.02.2022 10:00", " 01.02.2022 10:00", "junk", None]
+    texts = ["2022-03-04 05:06:07", "01.02.2022 10:00", "13.02.2022 10:00", "31.02.2022 10:00", " 01.02.2022 10:00", "junk", None,
+             "01.02.2022 10:00\n", "1.2.2022 24:00", "12.31.2022 23:59"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_timestamp(F.col("t"), APPLICATION_TIME_FORMATS)).collect()]
-    assert got == [dt.datetime(2022, 3, 4, 5, 6, 7), dt.datetime(2022, 1, 2, 10), dt.datetime(2022, 2, 13, 10), None, None, None, None]
+    assert got == [dt.datetime(2022, 3, 4, 5, 6, 7), dt.datetime(2022, 1, 2, 10), dt.datetime(2022, 2, 13, 10), None, None, None, None,
+                   None, None, dt.datetime(2022, 12, 31, 23, 59)]
 
 
 def test_calendar_columns_iso_week(spark):
