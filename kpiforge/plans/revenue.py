@@ -126,6 +126,27 @@ def cohort_activity(payments: DataFrame) -> DataFrame:
     )
 
 
+def cohort_ltv(payments: DataFrame) -> DataFrame:
+    """Cumulative revenue per paying user for each first-payment cohort, by months since the first payment.
+
+    One row per cohort and month offset from 0 to the last month any
+    cohort member paid; ``cumulative_revenue`` adds up the cohort's revenue
+    through that offset and ``ltv`` divides it by the cohort's size, the
+    lifetime-value curve of the dashboard. The window runs per cohort over
+    at most one row per calendar month.
+    """
+    activity = cohort_activity(payments)
+    sizes = activity.where(F.col("months_since") == 0).select("cohort_month", F.col("active_users").alias("cohort_users"))
+    upto = Window.partitionBy("cohort_month").orderBy("months_since").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    curve = activity.select(
+        "cohort_month", "months_since", F.sum("revenue").over(upto).cast("decimal(38,2)").alias("cumulative_revenue")
+    )
+    return curve.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "cohort_users", "cumulative_revenue",
+        (F.col("cumulative_revenue").cast("double") / F.col("cohort_users")).alias("ltv"),
+    )
+
+
 def payer_profile_match(payments: DataFrame, users: DataFrame, year: int = 2023) -> DataFrame:
     """Full outer match of the year's payers with user profiles."""
     in_year = (F.col("payment_date") >= F.lit(f"{year}-01-01").cast("date")) & (
@@ -193,6 +214,10 @@ def revenue_user_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_lifetime(_payments(spark, tables_dir))
 
 
+def revenue_cohort_ltv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohort_ltv(_payments(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) used by the tests to check the jobs above --------------
 
 _SQL_MONTHLY = """
@@ -276,3 +301,12 @@ SELECT user_id,
        CAST(sum(revenue_amount_usd) AS DECIMAL(28,2)) AS lifetime_revenue
 FROM game_payments GROUP BY user_id
 """
+
+REVENUE_COHORT_LTV_SQL = f"""
+WITH a AS ({REVENUE_COHORT_ACTIVITY_SQL}),
+     s AS (SELECT cohort_month, active_users AS cohort_users FROM a WHERE months_since = 0)
+SELECT a.cohort_month, a.months_since, s.cohort_users,
+       CAST(sum(a.revenue) OVER (PARTITION BY a.cohort_month ORDER BY a.months_since) AS DECIMAL(38,2)) AS cumulative_revenue,
+       CAST(sum(a.revenue) OVER (PARTITION BY a.cohort_month ORDER BY a.months_since) AS DOUBLE) / s.cohort_users AS ltv
+FROM a JOIN s USING (cohort_month)
+"""

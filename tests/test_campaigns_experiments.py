@@ -133,3 +133,23 @@ def test_scoring_rules_on_made_up_rows(spark):
     assert set(got) == {1, 4}
     assert got[1].row_id == 2 and got[1].final_score == 90 and got[1].year_week == "2023-01"
     assert got[4].industry_score == 5 and got[4].final_score == 5 and got[4].year_week == "2021-52"
+
+
+def test_sample_ratio_check(spark):
+    # made-up exposures: 60 in a, 40 in b, plus rows outside the plan
+    rows = [("a",)] * 60 + [("b",)] * 40 + [("A",)] * 5 + [(None,)] * 3
+    df = spark.createDataFrame(rows, "test_group string")
+    got = {r.test_group: r for r in stats.sample_ratio_check(df, "test_group", {"a": 0.5, "b": 0.5}).collect()}
+    assert got["a"].observed == 60 and got["b"].expected == 50.0
+    assert got["a"].chi_square == pytest.approx(4.0) and got["a"].dof == 1
+    assert got["a"].p_value == pytest.approx(0.0455003, abs=1e-6)
+    table = spark.createDataFrame([(3.841459, 1.0), (5.991465, 2.0)], "s double, k double")
+    assert [r[0] for r in table.select(stats.chi_square_p_value(F.col("s"), F.col("k"))).collect()] == pytest.approx([0.05, 0.05], abs=1e-6)
+
+
+def test_cohort_ltv_matches_sql(spark, data_root):
+    from kpiforge.plans import revenue
+
+    for which in ("sf0.01", "odd"):
+        tables = f"{data_root}/{which}"
+        assert_matches_sql(revenue.revenue_cohort_ltv(spark, tables), revenue.REVENUE_COHORT_LTV_SQL, tables)
