@@ -206,19 +206,33 @@ def campaign_kpis(facts: DataFrame) -> DataFrame:
     )
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a row's JSON form: equal rows (NULL equal to NULL) give equal digests.
+
+    The JSON form names every non-null field and escapes text, so it is a
+    one-to-one encoding of the row; two different rows share a digest only
+    through a SHA-256 collision.
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+
+
 def repeated_rows(df: DataFrame, source: str, spend: str = "spend") -> DataFrame:
     """Exact duplicate rows of one table: totals, distinct rows and the spend they repeat.
 
-    Rows are grouped on every column (NULL equal to NULL); the hash shuffle
-    spreads groups by their full contents, so no key can be hot.
+    Rows are grouped by their digest instead of their full contents, so the
+    shuffle carries 32 bytes and the spend per row rather than whole rows
+    with their long query strings. Equal rows have equal spend, so the
+    group's spend is any one of them.
     """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("c"))
+    groups = df.groupBy(row_digest(df).alias("_digest")).agg(
+        F.count(F.lit(1)).alias("c"), F.max(F.coalesce(F.col(spend), F.lit(0))).alias("_spend")
+    )
     return groups.agg(
         F.lit(source).alias("source"),
         F.coalesce(F.sum("c"), F.lit(0)).alias("total_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("repeated_rows"),
-        F.coalesce(F.sum(F.coalesce(F.col(spend), F.lit(0)) * (F.col("c") - 1)), F.lit(0)).alias("repeated_spend"),
+        F.coalesce(F.sum(F.col("_spend") * (F.col("c") - 1)), F.lit(0)).alias("repeated_spend"),
     )
 
 
