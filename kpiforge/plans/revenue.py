@@ -10,7 +10,7 @@ the join that attaches user profiles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions.dates import month_start
@@ -107,7 +107,7 @@ def monthly_by_language(payments: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def months_between_starts(later, earlier):
+def months_between_starts(later: Column, earlier: Column) -> Column:
     """Whole calendar months from one month start to another."""
     return ((F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)).cast("int")
 

@@ -1,8 +1,5 @@
 from __future__ import annotations
 
-import datetime as dt
-import math
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
