@@ -77,16 +77,25 @@ def revenue_movements_report(payments: DataFrame, users: DataFrame) -> DataFrame
 
 
 def monthly_summary(movements: DataFrame) -> DataFrame:
-    """Dashboard figures per month: MRR, payers, ARPPU and the four movements."""
+    """Dashboard figures per month: MRR, payers, ARPPU and the four movements.
+
+    Movements roll up to one row per month and user first; the movements
+    are already hash-partitioned by user after their window, so this step
+    needs no shuffle, and paying users then become plain row counts instead
+    of distinct counts.
+    """
     money = "decimal(38,2)"
-    return movements.groupBy("payment_month").agg(
+    measures = ["total_revenue", "new_mrr", "expansion_revenue", "contraction_revenue", "churned_revenue"]
+    per_user = movements.groupBy("payment_month", "user_id").agg(
+        *[F.sum(c).alias(c) for c in measures],
+        F.sum("churn_users").alias("churn_users"),
+        F.max(F.col("first_payment_month") == F.col("payment_month")).alias("is_new"),
+    )
+    return per_user.groupBy("payment_month").agg(
         F.sum("total_revenue").cast(money).alias("mrr"),
-        F.count_distinct("user_id").alias("paid_users"),
-        F.count_distinct(F.when(F.col("first_payment_month") == F.col("payment_month"), F.col("user_id"))).alias("new_paid_users"),
-        F.sum("new_mrr").cast(money).alias("new_mrr"),
-        F.sum("expansion_revenue").cast(money).alias("expansion_revenue"),
-        F.sum("contraction_revenue").cast(money).alias("contraction_revenue"),
-        F.sum("churned_revenue").cast(money).alias("churned_revenue"),
+        F.count(F.lit(1)).alias("paid_users"),
+        F.count_if("is_new").alias("new_paid_users"),
+        *[F.sum(c).cast(money).alias(c) for c in measures[1:]],
         F.sum("churn_users").cast("bigint").alias("churned_users"),
     ).withColumn("arppu", F.try_divide(F.col("mrr").cast("double"), F.col("paid_users").cast("double")))
 
