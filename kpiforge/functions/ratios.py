@@ -120,7 +120,7 @@ def ad_kpis(clicks: Column, impressions: Column, spend: Column, value: Column, s
 def sql_rounded_ratio(num: str, den: str, scale: int) -> str:
     """The same rounding as :func:`rounded_ratio`, as DuckDB SQL text.
 
-    Used by the reference SQL that tests the Spark jobs.
+    Used by the DuckDB SQL that tests the Spark jobs.
     """
     n = f"(CAST({num} AS HUGEINT) * {10**scale})"
     d = f"CAST({den} AS HUGEINT)"

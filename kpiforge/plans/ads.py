@@ -352,7 +352,7 @@ def ads_utm_label_romanize(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_romanize(fb, google)
 
 
-# Reference SQL (DuckDB) used by the tests to check the jobs above --------------
+# DuckDB SQL stating what each job above returns, used by the tests --------------
 
 _SQL_FACTS = """
     SELECT f.ad_date, 'Facebook' AS source, c.campaign_name, CAST(f.adset_id AS VARCHAR) AS adset_name,

@@ -154,7 +154,7 @@ def application_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return describe_numeric(_applications(spark, tables_dir), DESCRIBED_COLUMNS)
 
 
-# Reference SQL (DuckDB) used by the tests to check the jobs above --------------
+# DuckDB SQL stating what each job above returns, used by the tests --------------
 
 APPLICATION_LATEST_PER_APPLICANT_SQL = """
 SELECT row_id, applicant_id, applied_at, amount, age, marital_status, location, industry, external_rating, education_level

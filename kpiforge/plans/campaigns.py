@@ -132,7 +132,7 @@ def campaign_calendar_columns(spark: SparkSession, tables_dir: str) -> DataFrame
     return with_calendar(_daily(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) used by the tests to check the jobs above --------------
+# DuckDB SQL stating what each job above returns, used by the tests --------------
 
 _SQL_DAYS = """
     SELECT *, TRY_STRPTIME(ad_date, '%Y-%m-%d')::DATE AS date FROM campaign_daily

@@ -227,7 +227,7 @@ def revenue_cohort_ltv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort_ltv(_payments(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) used by the tests to check the jobs above --------------
+# DuckDB SQL stating what each job above returns, used by the tests --------------
 
 _SQL_MONTHLY = """
     SELECT CAST(date_trunc('month', payment_date) AS DATE) AS payment_month, user_id, game_name,

@@ -159,7 +159,7 @@ def staff_unique_it_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unique_salaries_in(*_tables(spark, tables_dir), department_name="IT")
 
 
-# Reference SQL (DuckDB) used by the tests to check the jobs above --------------
+# DuckDB SQL stating what each job above returns, used by the tests --------------
 
 STAFF_LISTING_ABOVE_SALARY_SQL = "SELECT * FROM staff WHERE salary > 50000"
 

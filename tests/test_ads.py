@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, job, sql, which):
+def test_matches_duckdb_sql(spark, data_root, job, sql, which):
     tables = f"{data_root}/{which}"
     assert_matches_sql(job(spark, tables), sql, tables)
 
