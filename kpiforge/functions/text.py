@@ -27,6 +27,9 @@ def utm_campaign_label(url_parameters: Column) -> Column:
 
 
 _REPLACEMENT_CHAR = "�"
+# A '%' that is not followed by two hexadecimal digits; checked explicitly
+# because the JVM decoder also accepts a sign, reading '%+9' as a byte.
+MALFORMED_ESCAPE = "%(?![0-9a-fA-F]{2})"
 
 
 def _occurrences(text: Column, needle: str) -> Column:
@@ -36,14 +39,16 @@ def _occurrences(text: Column, needle: str) -> Column:
 def decode_label(raw: Column) -> tuple[Column, Column]:
     """Percent-decode a label as UTF-8: ``(decoded, undecodable)``.
 
-    ``+`` becomes a space and ``%XX`` a byte. A stray ``%`` or bytes that are
-    not UTF-8 leave the label unchanged and set ``undecodable``. Invalid
+    ``+`` becomes a space and ``%XX`` a byte. A ``%`` without two hex digits
+    after it, or bytes that are not UTF-8, leave the label unchanged and set
+    ``undecodable``. Invalid
     bytes show up as extra U+FFFD characters beyond those the label spelled
     out itself (literally or as ``%ef%bf%bd``).
     """
     attempt = F.try_url_decode(raw)
     spelled = _occurrences(raw, _REPLACEMENT_CHAR) + _occurrences(F.lower(raw), "%ef%bf%bd")
-    bad = attempt.isNull() | (_occurrences(attempt, _REPLACEMENT_CHAR) > spelled)
+    malformed = raw.rlike(MALFORMED_ESCAPE)
+    bad = malformed | attempt.isNull() | (_occurrences(attempt, _REPLACEMENT_CHAR) > spelled)
     undecodable = F.when(raw.isNotNull(), bad)
     return F.when(bad, raw).otherwise(attempt), undecodable
 
