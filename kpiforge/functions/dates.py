@@ -88,8 +88,9 @@ def parse_timestamp(text: Column, layouts: list[TimeLayout]) -> Column:
     """
     attempts = []
     for layout in layouts:
-        part = {f: F.regexp_extract(text, layout.pattern, i + 1).cast("int") for i, f in enumerate(layout.fields)}
+        part = {f: F.regexp_extract(text, layout.pattern, i + 1).try_cast("int") for i, f in enumerate(layout.fields)}
         seconds = part.get("second", F.lit(0))
         built = F.try_make_timestamp_ntz(part["year"], part["month"], part["day"], part["hour"], part["minute"], seconds)
-        attempts.append(F.when(text.rlike(layout.pattern), built))
+        # The constructor rolls a 60th second into the next minute; a real time has none.
+        attempts.append(F.when(text.rlike(layout.pattern) & (seconds < 60), built))
     return F.coalesce(*attempts)

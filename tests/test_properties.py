@@ -114,3 +114,86 @@ def test_distinct_code_points_match_python_sets(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(distinct_code_points(F.col("t"))).collect()]
     assert got == [len(set(t)) for t in texts]
+
+
+def test_calendar_columns_match_python_isocalendar(spark):
+    import datetime as dt
+
+    from kpiforge.functions.dates import calendar_columns
+
+    days = [dt.date(2019, 1, 1) + dt.timedelta(days=i) for i in range(7 * 366)]
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    cols = calendar_columns(F.col("d"))
+    got = df.select("d", *[c.alias(k) for k, c in cols.items()]).collect()
+    for r in got:
+        iso = r.d.isocalendar()
+        assert (r.iso_year, r.iso_week) == (iso[0], iso[1])
+        assert r.year_week == f"{iso[0]}-{iso[1]:02d}"
+        assert r.weekday == r.d.strftime("%A") and r.month_name == r.d.strftime("%B")
+        assert r.is_weekend == (r.d.weekday() >= 5)
+
+
+def _parse(text):
+    import datetime as dt
+
+    layouts = [
+        (r"(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})", ("year", "month", "day", "hour", "minute", "second")),
+        (r"(\d{1,2})\.(\d{1,2})\.(\d{4}) (\d{2}):(\d{2})", ("month", "day", "year", "hour", "minute")),
+        (r"(\d{1,2})\.(\d{1,2})\.(\d{4}) (\d{2}):(\d{2})", ("day", "month", "year", "hour", "minute")),
+    ]
+    if text is None:
+        return None
+    for pattern, fields in layouts:
+        m = re.fullmatch(pattern, text, flags=re.ASCII)
+        if m:
+            parts = dict(zip(fields, map(int, m.groups())))
+            try:
+                return dt.datetime(parts["year"], parts["month"], parts["day"], parts["hour"], parts["minute"], parts.get("second", 0))
+            except ValueError:
+                continue
+    return None
+
+
+def test_time_parsing_matches_layout_definition(spark):
+    from kpiforge.functions.dates import APPLICATION_TIME_FORMATS, parse_timestamp
+
+    texts = []
+    for _ in range(3000):
+        a, b = RNG.randint(0, 32), RNG.randint(0, 32)
+        y = RNG.choice([1999, 2020, 2021, 2022, 2023, 2024, 900])
+        hh, mm, ss = RNG.randint(0, 25), RNG.randint(0, 61), RNG.randint(0, 61)
+        form = RNG.randint(0, 3)
+        if form == 0:
+            texts.append(f"{y:04d}-{a:02d}-{b:02d} {hh:02d}:{mm:02d}:{ss:02d}")
+        elif form == 1:
+            texts.append(f"{a}.{b}.{y} {hh:02d}:{mm:02d}")
+        elif form == 2:
+            texts.append(f"{a:02d}.{b:02d}.{y} {hh:02d}:{mm:02d}")
+        else:
+            texts.append(RNG.choice(["", " ", "junk", f"{a}.{b}.{y} {hh}:{mm}", f"{a}/{b}/{y} 10:00", f"29.02.{y} 10:00"]))
+    texts.append(None)
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_timestamp(F.col("t"), APPLICATION_TIME_FORMATS)).collect()]
+    assert got == [_parse(t) for t in texts]
+
+
+def test_box_stats_match_numpy(spark):
+    import numpy as np
+
+    from kpiforge.operators.stats import box_stats
+
+    rows = []
+    for g in range(12):
+        n = RNG.randint(1, 40)
+        rows += [(f"g{g}", float(RNG.choice([RNG.gauss(0, 1), RNG.randint(-3, 3), 50.0]))) for _ in range(n)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    for method in ("window", "ranged"):
+        got = {r.g: r for r in box_stats(df, ["g"], "v", 2.0, method=method).collect()}
+        for g in {k for k, _ in rows}:
+            vals = np.array([v for k, v in rows if k == g])
+            q1, med, q3 = np.quantile(vals, [0.25, 0.5, 0.75])
+            lo, hi = q1 - 2 * (q3 - q1), q3 + 2 * (q3 - q1)
+            r = got[g]
+            assert np.allclose([r.q1, r.median, r.q3], [q1, med, q3])
+            assert r.whisker_low == vals[vals >= lo].min() and r.whisker_high == vals[vals <= hi].max()
+            assert r.n_outliers == int(((vals < lo) | (vals > hi)).sum()) and r.n == len(vals)
