@@ -197,3 +197,40 @@ def test_box_stats_match_numpy(spark):
             assert np.allclose([r.q1, r.median, r.q3], [q1, med, q3])
             assert r.whisker_low == vals[vals >= lo].min() and r.whisker_high == vals[vals <= hi].max()
             assert r.n_outliers == int(((vals < lo) | (vals > hi)).sum()) and r.n == len(vals)
+
+
+def test_percent_change_matches_decimal_arithmetic(spark):
+    from kpiforge.functions.ratios import percent_change
+
+    cases = []
+    for _ in range(2000):
+        cur = Decimal(RNG.randint(-10**8, 10**8)).scaleb(-2)
+        prev = RNG.choice([Decimal(0), None, Decimal(RNG.randint(-10**6, 10**6)).scaleb(-2)])
+        cases.append((cur, prev))
+    df = spark.createDataFrame(cases, "c decimal(38,2), p decimal(38,2)")
+    got = [r[0] for r in df.select(percent_change(F.col("c"), F.col("p"), 2, 2)).collect()]
+    want = [None if p is None or p == 0 else (100 * (c - p) / p).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) for c, p in cases]
+    assert got == want
+
+
+def test_histogram_matches_numpy_on_random_samples(spark):
+    import numpy as np
+
+    from kpiforge.operators.stats import auto_bin_histogram
+
+    samples = [
+        [RNG.gauss(0, 1) for _ in range(500)],
+        [float(RNG.randint(0, 5)) for _ in range(300)],
+        [RNG.expovariate(1.0) * 1000 for _ in range(1000)],
+        [7.0] * 10,
+        [1.0, 2.0],
+    ]
+    for values in samples:
+        df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v double")
+        got = auto_bin_histogram(df, "v").orderBy("bin").collect()
+        if len(set(values)) == 1:
+            assert [(r.lower, r.upper, r["count"]) for r in got] == [(values[0] - 0.5, values[0] + 0.5, len(values))]
+            continue
+        counts, edges = np.histogram(np.asarray(values), bins="auto")
+        assert [r["count"] for r in got] == list(counts)
+        assert np.allclose([r.lower for r in got], edges[:-1]) and np.isclose(got[-1].upper, edges[-1])
