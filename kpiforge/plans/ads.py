@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions.dates import month_start
-from kpiforge.functions.ratios import ad_kpis, percent_change, sql_rounded_ratio
+from kpiforge.functions.ratios import ad_kpis, percent_change, ratio_double, sql_rounded_ratio
 from kpiforge.functions.text import decode_label, romanize_ukrainian, utm_campaign_label
 from kpiforge.sources.sinks import write_report
 from kpiforge.sources.tables import read_table
@@ -106,7 +106,7 @@ def campaign_romi(facts: DataFrame, min_spend: int = 500000) -> DataFrame:
     romi = (F.col("s_value") - F.col("s_spend")).cast("decimal(38,0)") * 100
     return (
         agg.filter(F.col("s_spend") > min_spend)
-        .select("source", "campaign_name", F.try_divide(romi.cast("double"), F.col("s_spend").cast("double")).alias("romi"))
+        .select("source", "campaign_name", ratio_double(romi, F.col("s_spend")).alias("romi"))
         .orderBy(F.desc_nulls_first("romi"), "source", "campaign_name")
     )
 

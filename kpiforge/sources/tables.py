@@ -73,8 +73,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table from ``tables_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
-
-
-def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
-    """Read several input tables at once, in the order given."""
-    return [read_table(spark, tables_dir, n) for n in names]
