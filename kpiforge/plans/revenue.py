@@ -174,14 +174,21 @@ def payer_profile_match(payments: DataFrame, users: DataFrame, year: int = 2023)
 
 
 def user_lifetime(payments: DataFrame) -> DataFrame:
-    """Per paying user: first and last month, months paid, games and lifetime revenue."""
-    month = month_start(F.col("payment_date"))
-    agg = payments.groupBy("user_id").agg(
-        F.min(month).alias("first_payment_month"),
-        F.max(month).alias("last_payment_month"),
-        F.count_distinct(month).alias("paid_months"),
+    """Per paying user: first and last month, months paid, games and lifetime revenue.
+
+    Payments first roll up to user x month x game with a map-side combined
+    aggregation; the distinct counts of months and games then run on that
+    compact table instead of on every payment.
+    """
+    rolled = payments.groupBy("user_id", month_start(F.col("payment_date")).alias("month"), "game_name").agg(
+        F.sum("revenue_amount_usd").alias("revenue")
+    )
+    agg = rolled.groupBy("user_id").agg(
+        F.min("month").alias("first_payment_month"),
+        F.max("month").alias("last_payment_month"),
+        F.count_distinct("month").alias("paid_months"),
         F.count_distinct("game_name").alias("games"),
-        F.sum("revenue_amount_usd").cast(MONEY).alias("lifetime_revenue"),
+        F.sum("revenue").cast(MONEY).alias("lifetime_revenue"),
     )
     return agg.select(
         "user_id", "first_payment_month", "last_payment_month", "paid_months",
