@@ -108,8 +108,10 @@ class KeyedSums:
         if previous is not None:
             touched = previous.join(months, "month", "left_semi").select(*self.keys, *self._measures, "month")
             combined = touched.unionByName(partials)
-        merged = combined.groupBy(*self.keys, "month").agg(*[F.sum(c).alias(c) for c in self._measures])
-        merged = merged.select(*self._typed(merged).columns, "month")
+        types = self.sum_types or {}
+        merged = combined.groupBy(*self.keys, "month").agg(
+            *[(F.sum(c).cast(types[c]) if c in types else F.sum(c)).alias(c) for c in self._measures]
+        )
         merged.write.mode("overwrite").partitionBy("month").parquet(f"{self.path}/state/v={batch_id}")
         written = spark.read.parquet(f"{self.path}/state/v={batch_id}").select("month").distinct()
         written.write.mode("overwrite").parquet(f"{self.path}/versions/batch_id={batch_id}")

@@ -102,3 +102,15 @@ def test_monthly_revenue_merge_handles_late_payments(spark):
     assert got[(d(2023, 2, 1), 1, None)] == (Decimal("2.00"), 1)
     full = revenue.monthly_revenue(pays.drop("batch")).collect()
     assert {(r.payment_month, r.user_id, r.game_name): r.total_revenue for r in full} == {k: v[0] for k, v in got.items()}
+
+
+def test_merged_tables_keep_their_declared_types(spark):
+    d = dt.date
+    pays = spark.createDataFrame([(1, "g", d(2023, 1, 5), Decimal("1.50"))],
+                                 "user_id bigint, game_name string, payment_date date, revenue_amount_usd decimal(18,2)")
+    table = upserts.monthly_revenue_table(tempfile.mkdtemp(prefix="upsert-test-"))
+    upserts.merge_payment_batch(spark, table, pays, 0)
+    upserts.merge_payment_batch(spark, table, pays, 1)
+    types = dict((f.name, f.dataType.simpleString()) for f in upserts.current_monthly_revenue(spark, table).schema.fields)
+    assert types == {"payment_month": "date", "user_id": "bigint", "game_name": "string",
+                     "total_revenue": "decimal(28,2)", "payment_count": "bigint"}
