@@ -29,10 +29,12 @@ from kpiforge.sources.sinks import write_report
 from kpiforge.sources.tables import read_table
 
 #: A shingle is frequent when it makes up this share of all shingles, so there are at most 1 / share of them.
-FREQUENT_SHARE = 2.0**-20
-#: Cost of verifying a candidate pair against that of reading one entry of the prefix index.
-VERIFY_COST = 8.0
-LONGEST_EXTENSION = 16
+FREQUENT_SHARE = 2.0**-22
+#: How many other documents an ordinary shingle is expected to be in.
+ORDINARY = 0.25
+#: Cost of verifying a candidate pair against that of an entry in the prefix index.
+VERIFY_COST = 16.0
+LONGEST_EXTENSION = 32
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -85,10 +87,10 @@ def prefix(shingles: np.ndarray, percent: int, frequent: np.ndarray, held: np.nd
     ``frequent`` is sorted and ``held`` has the number of documents of each.
     """
     n = len(shingles)
-    cost = np.zeros(n)
+    cost = np.full(n, ORDINARY)
     if len(frequent):
         at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
-        cost = np.where(frequent[at] == shingles, held[at], 0).astype(float)
+        cost = np.where(frequent[at] == shingles, held[at], ORDINARY)
         order = np.argsort(cost, kind="stable")
         shingles, cost = shingles[order], cost[order]
     overlap = -(-percent * n // 100)
