@@ -92,22 +92,51 @@ class Items:
         return found
 
 
+    def inside(self, shingles: np.ndarray, least: float) -> Iterator[tuple[int | None, int, int]]:
+        """Items of which a document holds the share ``least``: id, shared and own number of shingles."""
+        for i in sorted(self.candidates(shingles)) if len(shingles) else ():
+            shared = int(np.isin(self.sets[i], shingles).sum())
+            if shared >= least * len(self.sets[i]):
+                yield self.ids[i], shared, len(self.sets[i])
+
+
 def _search(items, size: int, least: float) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = items.value
         for batch in batches:
-            rows = []
-            for name, shingles in zip(batch.column("doc_id").to_pylist(), _shingles(batch.column("text"), size)):
-                for i in sorted(known.candidates(shingles)) if len(shingles) else ():
-                    shared = int(np.isin(known.sets[i], shingles).sum())
-                    if shared >= least * len(known.sets[i]):
-                        rows.append((name, known.ids[i], shared, len(known.sets[i])))
+            found = zip(batch.column("doc_id").to_pylist(), _shingles(batch.column("text"), size))
+            rows = [(name, *item) for name, shingles in found for item in items.value.inside(shingles, least)]
             columns = list(zip(*rows)) or [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "item_id", "n_shared", "n_item"])
 
     return run
 
 
+def _clean(items, size: int, least: float, place: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = [next(items.value.inside(s, least), None) is None for s in _shingles(batch.column(place), size)]
+            yield batch.filter(pa.array(clean, pa.bool_()))
+
+    return run
+
+
+def _blocks(benchmark: DataFrame, size: int) -> Iterator:
+    """The benchmark's items in broadcast blocks of about ``ITEMS_PER_PASS``."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
+    passes = max(1, -(-items.count() // ITEMS_PER_PASS))
+    for k in range(passes):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).toArrow()
+        texts = rows["text"].combine_chunks()
+        yield benchmark.sparkSession.sparkContext.broadcast(Items(rows["item_id"].to_pylist(), texts, size))
+
+
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, ngram: int = 5, least: float = 0.8) -> DataFrame:
+    """The documents that hold no benchmark item (see :func:`benchmark_matches`), with all their columns."""
+    for block in _blocks(benchmark, ngram):
+        docs = docs.mapInArrow(_clean(block, ngram, least, docs.columns.index("text")), docs.schema)
+    return docs
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, ngram: int = 5, least: float = 0.8) -> DataFrame:
     """Pairs of documents and benchmark items where the document holds the item.
 
@@ -120,15 +149,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, ngram: int = 5, lea
     found only in documents that consist of it. Repeated rows give repeated
     pairs.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
-    passes = max(1, -(-items.count() // ITEMS_PER_PASS))
-    found = []
-    for k in range(passes):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).toArrow()
-        block = spark.sparkContext.broadcast(Items(rows["item_id"].to_pylist(), rows["text"].combine_chunks(), ngram))
-        found.append(texts.mapInArrow(_search(block, ngram, least), "doc_id long, item_id long, n_shared long, n_item long"))
+    found = [
+        texts.mapInArrow(_search(block, ngram, least), "doc_id long, item_id long, n_shared long, n_item long")
+        for block in _blocks(benchmark, ngram)
+    ]
     return reduce(DataFrame.union, found).withColumn("containment", F.col("n_shared") / F.col("n_item"))
 
 

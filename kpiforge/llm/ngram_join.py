@@ -61,7 +61,7 @@ def _profile(size: int) -> Callable:
         for batch in batches:
             sets = list(shingle_sets(batch.column("text"), size))
             yield _rows(
-                doc_id=batch.column("doc_id"), n=pa.array([len(s) for s in sets], pa.int64()),
+                doc_id=batch.column("doc_id"), text_hash=batch.column("text_hash"), n=pa.array([len(s) for s in sets], pa.int64()),
                 class_id=pa.array([class_of(s) for s in sets], pa.int64()),
             )
             shingles = np.sort(np.concatenate(sets)) if sets else np.empty(0, np.uint64)
@@ -73,7 +73,7 @@ def _profile(size: int) -> Callable:
     return run
 
 
-_PROFILE = {"doc_id": pa.int64(), "n": pa.int64(), "class_id": pa.int64(), "shingle": pa.int64(), "held": pa.int64()}
+_PROFILE = {"doc_id": pa.int64(), "text_hash": pa.int64(), "n": pa.int64(), "class_id": pa.int64(), "shingle": pa.int64(), "held": pa.int64()}
 
 
 def _rows(**columns: pa.Array) -> pa.RecordBatch:
@@ -141,18 +141,19 @@ def near_duplicates(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataF
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns
     one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the
-    smallest ``doc_id`` reachable through similar documents) and ``class_id``
-    (equal for documents with equal shingle sets). A null, empty or blank text
+    smallest ``doc_id`` reachable through similar documents), ``class_id``
+    (equal for documents with equal shingle sets) and ``text_hash``. A null, empty or blank text
     has no shingles, a null ``class_id`` and links with nothing. A text with
     fewer words than ``ngram`` counts as one shingle. Rows that repeat a
     ``doc_id`` are treated as documents of their own with the same name.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    profile = write_report(
-        spark, texts.mapInArrow(_profile(ngram), "doc_id long, n long, class_id long, shingle long, held long"), "shingle-profile"
+    profile = texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        _profile(ngram), "doc_id long, text_hash long, n long, class_id long, shingle long, held long"
     )
-    members = profile.where("n is not null").select("doc_id", "n", "class_id")
+    profile = write_report(spark, profile, "shingle-profile")
+    members = profile.where("n is not null").select("doc_id", "text_hash", "n", "class_id")
     total = members.agg(F.sum("n")).first()[0] or 0
     often = (
         profile.where("shingle is not null").groupBy("shingle").agg(F.sum("held").alias("held"))
@@ -211,10 +212,27 @@ def near_duplicates(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataF
     smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     labels = labelled.join(smallest, "component").select("class_id", "component_id")
     return members.join(labels, "class_id", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "class_id"
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "class_id", "text_hash"
     )
 
 
+def one_of_each(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one document of each group of near duplicates: the one with the smallest ``doc_id``.
+
+    All columns are kept. Rows that repeat both ``doc_id`` and ``text`` count as one.
+    """
+    found = near_duplicates(docs, ngram, percent)
+    extra = found.where("doc_id <> component_id").select("doc_id", "text_hash").distinct()
+    extra = write_report(docs.sparkSession, extra, "near-duplicates")
+    again = found.groupBy("doc_id", "text_hash").count().where("count > 1").select("doc_id", "text_hash")
+    again = write_report(docs.sparkSession, again, "repeated-rows")
+    key = lambda other: (docs["doc_id"].eqNullSafe(other["doc_id"])) & (F.xxhash64(docs["text"]) == other["text_hash"])
+    kept = docs.join(extra, key(extra), "left_anti")
+    if again.isEmpty():
+        return kept
+    return kept.join(again, key(again), "left_anti").union(kept.join(again, key(again), "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def _verified(spark: SparkSession, texts: DataFrame, names: DataFrame, pairs: DataFrame, ngram: int, percent: int) -> DataFrame:
     """The pairs of classes whose texts are similar enough, checked on whole shingle sets."""
     pairs = write_report(spark, pairs, "candidate-pairs")
