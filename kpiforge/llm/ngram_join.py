@@ -35,6 +35,8 @@ ORDINARY = 0.25
 #: Cost of verifying a candidate pair against that of an entry in the prefix index.
 VERIFY_COST = 16.0
 LONGEST_EXTENSION = 32
+#: How often documents without a possible partner are taken out of the index, which makes others lose theirs.
+PRUNINGS = 2
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -117,8 +119,11 @@ def _prefixes(size: int, percent: int, frequent) -> Callable:
                 lengths = [len(p[0]) for p in parts]
                 spread = lambda k, kind: pa.array(np.repeat(np.array([p[k] for p in parts], kind), lengths))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([p[0] for p in parts]).view(np.int64)), spread(1, np.int64), spread(2, np.int32), spread(3, np.int32)],
-                    ["shingle", "class_id", "n", "needed"],
+                    [
+                        pa.array(np.concatenate([p[0] for p in parts]).view(np.int64)), spread(1, np.int64), spread(2, np.int32),
+                        spread(3, np.int32), pa.array(np.repeat(lengths, lengths).astype(np.int32)),
+                    ],
+                    ["shingle", "class_id", "n", "needed", "front"],
                 )
 
     return run
@@ -163,23 +168,25 @@ def near_duplicates(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataF
     order = np.argsort(known)
     frequent = spark.sparkContext.broadcast((known[order], held[order]))
 
-    index = texts.mapInArrow(_prefixes(ngram, percent, frequent), "shingle long, class_id long, n int, needed int")
+    index = texts.mapInArrow(_prefixes(ngram, percent, frequent), "shingle long, class_id long, n int, needed int, front int")
+    index = _shared(index.repartition("shingle").dropDuplicates(["shingle", "class_id"]))
+    for _ in range(PRUNINGS):
+        # Shingles at the front that no other class has can't be in common with any: the rest must suffice.
+        index = index.withColumn("reach", F.col("n") - F.col("front") + F.count("*").over(Window.partitionBy("class_id")).cast("int"))
+        index = _shared(index.where(f"100 * reach >= {percent} * n"))
     same = Window.partitionBy("shingle")
-    index = (
-        index.repartition("shingle").dropDuplicates(["shingle", "class_id"])
-        .withColumn("low", F.min(F.struct("class_id", "n", "needed")).over(same))
-        .withColumn("high", F.max("class_id").over(same))
-        .where("low.class_id <> high").drop("high")
-    )
+    index = index.withColumn("low", F.min(F.struct("class_id", "n", "needed", "reach")).over(same))
     index = write_report(spark, index, "shared-prefixes")
     names = members.where("class_id is not null").groupBy("class_id").agg(F.min("doc_id").alias("doc_id"), F.min("n").alias("n"))
     names = write_report(spark, names, "document-classes")
 
-    fits = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
+    # Similar sets have percent / (100 + percent) of their summed sizes in common.
+    fits = f"{100 + percent} * least(reach_a, reach_b) >= {percent} * (n_a + n_b) and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
     stars = (
         index.where("class_id <> low.class_id")
         .groupBy(F.col("low.class_id").alias("a"), F.col("class_id").alias("b"))
-        .agg(F.count("*").alias("shared"), F.min("n").alias("n_a"), F.min("low.n").alias("n_b"), F.min(F.least("needed", "low.needed")).alias("least"))
+        .agg(F.count("*").alias("shared"), F.min("n").alias("n_a"), F.min("low.n").alias("n_b"), F.min("reach").alias("reach_a"),
+             F.min("low.reach").alias("reach_b"), F.min(F.least("needed", "low.needed")).alias("least"))
         .where(f"shared >= least and {fits}").select("a", "b")
     )
     links = _verified(spark, texts, names, stars, ngram, percent)
@@ -187,15 +194,15 @@ def near_duplicates(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataF
 
     # What remains: pairs that share a prefix shingle but lie in different components.
     sides = index.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").select(
-        "shingle", "class_id", "n", "needed", F.coalesce("component", "class_id").alias("component")
+        "shingle", "class_id", "n", "needed", "reach", F.coalesce("component", "class_id").alias("component")
     )
     mixed = (
         sides.withColumn("one", F.min("component").over(same)).withColumn("other", F.max("component").over(same))
         .where("one <> other").drop("one", "other")
     )
     mixed = write_report(spark, mixed, "mixed-prefixes")
-    left = mixed.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("class_id", "n", "needed", "component")])
-    right = mixed.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("class_id", "n", "needed", "component")])
+    left = mixed.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("class_id", "n", "needed", "reach", "component")])
+    right = mixed.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("class_id", "n", "needed", "reach", "component")])
     rest = (
         left.join(right, "shingle").where(f"class_id_a < class_id_b and component_a <> component_b and {fits}")
         .groupBy(F.col("class_id_a").alias("a"), F.col("class_id_b").alias("b"))
@@ -216,6 +223,13 @@ def near_duplicates(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataF
     )
 
 
+def _shared(index: DataFrame) -> DataFrame:
+    """The entries of shingles that more than one class has."""
+    same = Window.partitionBy("shingle")
+    held = index.withColumn("first", F.min("class_id").over(same)).withColumn("last", F.max("class_id").over(same))
+    return held.where("first <> last").drop("first", "last")
+
+
 def one_of_each(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest ``doc_id``.
 
