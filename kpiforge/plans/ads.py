@@ -281,6 +281,19 @@ def label_romanize(fb_ads: DataFrame, google_ads: DataFrame) -> DataFrame:
 # Jobs over a folder of tables -------------------------------------------------
 
 
+def campaign_label_map(facts: DataFrame) -> DataFrame:
+    """The readable UTM labels that each campaign name's rows carry, with their number and spend.
+
+    Raw labels are counted first, so each distinct one is decoded once.
+    """
+    raw = with_utm_label(facts, "raw_label").groupBy("source", "campaign_name", "raw_label").agg(
+        F.count(F.lit(1)).alias("fact_rows"), F.sum("spend").alias("spend")
+    )
+    return raw.groupBy("source", "campaign_name", readable_label(F.col("raw_label")).alias("utm_campaign")).agg(
+        F.sum("fact_rows").alias("fact_rows"), F.coalesce(F.sum("spend"), F.lit(0)).cast("bigint").alias("spend")
+    )
+
+
 def _channels(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (
         read_table(spark, tables_dir, "fb_ads_daily"),
@@ -294,6 +307,11 @@ def ads_unified_daily_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_report(spark, unified_daily_facts(*_channels(spark, tables_dir)), "ads_unified_daily_facts")
 
 
+def ads_campaign_label_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match channel campaign names with the UTM labels of their links."""
+    return campaign_label_map(raw_facts(*_channels(spark, tables_dir)))
+
+
 def ads_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the daily totals report and return it."""
     return write_report(spark, daily_totals(raw_facts(*_channels(spark, tables_dir))), "ads_daily_totals")

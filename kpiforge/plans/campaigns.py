@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kpiforge.functions.dates import calendar_columns, iso_week, parse_date
 from kpiforge.operators.profiling import zero_and_null_counts
 from kpiforge.operators.quantiles import approx_quantiles
-from kpiforge.operators.stats import auto_bin_histogram, box_outliers, box_stats, correlation_matrix, linear_fit, rolling_mean
+from kpiforge.operators.stats import auto_bin_histogram, box_outliers, box_stats, correlation_matrix, linear_fit, linear_fit_band, rolling_mean
 from kpiforge.sources.tables import read_table
 
 MEASURES = ["total_spend", "total_impressions", "total_clicks", "total_value", "cpc", "cpm", "ctr", "romi"]
@@ -120,6 +120,11 @@ def campaign_value_spend_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linear_fit(_year_days(spark, tables_dir), "total_spend", "total_value")
 
 
+def campaign_value_spend_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fitted line of value on spend at 100 evenly spaced amounts, with its 95% confidence band."""
+    return linear_fit_band(_year_days(spark, tables_dir), "total_spend", "total_value")
+
+
 def campaign_romi_quartiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return romi_quartiles_approx(spending_days(_daily(spark, tables_dir), year=None))
 

@@ -144,13 +144,15 @@ def cohort_ltv(payments: DataFrame) -> DataFrame:
     lifetime-value curve of the dashboard. The window runs per cohort over
     at most one row per calendar month.
     """
-    activity = cohort_activity(payments)
-    sizes = activity.where(F.col("months_since") == 0).select("cohort_month", F.col("active_users").alias("cohort_users"))
-    upto = Window.partitionBy("cohort_month").orderBy("months_since").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    curve = activity.select(
-        "cohort_month", "months_since", F.sum("revenue").over(upto).cast("decimal(38,2)").alias("cumulative_revenue")
+    months = Window.partitionBy("cohort_month").orderBy("months_since")
+    upto = months.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    curve = cohort_activity(payments).select(
+        "cohort_month", "months_since", F.sum("revenue").over(upto).cast("decimal(38,2)").alias("cumulative_revenue"),
+        F.first("active_users").over(upto).alias("cohort_users"),  # everyone pays in the first month
+        (F.coalesce(F.lead("months_since").over(months), F.col("months_since") + 1) - 1).alias("_until"),
     )
-    return curve.join(sizes, "cohort_month").select(
+    # Months without a payment repeat the sum before them.
+    return curve.withColumn("months_since", F.explode(F.sequence("months_since", "_until"))).select(
         "cohort_month", "months_since", "cohort_users", "cumulative_revenue",
         (F.col("cumulative_revenue").cast("double") / F.col("cohort_users")).alias("ltv"),
     )
@@ -321,8 +323,9 @@ FROM game_payments GROUP BY user_id
 REVENUE_COHORT_LTV_SQL = f"""
 WITH a AS ({REVENUE_COHORT_ACTIVITY_SQL}),
      s AS (SELECT cohort_month, active_users AS cohort_users FROM a WHERE months_since = 0)
-SELECT a.cohort_month, a.months_since, s.cohort_users,
-       CAST(sum(a.revenue) OVER (PARTITION BY a.cohort_month ORDER BY a.months_since) AS DECIMAL(38,2)) AS cumulative_revenue,
-       CAST(sum(a.revenue) OVER (PARTITION BY a.cohort_month ORDER BY a.months_since) AS DOUBLE) / s.cohort_users AS ltv
-FROM a JOIN s USING (cohort_month)
+SELECT s.cohort_month, CAST(o.k AS INTEGER) AS months_since, s.cohort_users,
+       CAST(sum(a.revenue) AS DECIMAL(38,2)) AS cumulative_revenue, CAST(sum(a.revenue) AS DOUBLE) / s.cohort_users AS ltv
+FROM s JOIN range(0, 1000) o(k) ON o.k <= (SELECT max(months_since) FROM a WHERE a.cohort_month = s.cohort_month)
+JOIN a ON a.cohort_month = s.cohort_month AND a.months_since <= o.k
+GROUP BY ALL
 """

@@ -47,6 +47,7 @@ class KeyedSums:
     month: str
     counts: Sequence[str] = ()
     sum_types: dict[str, str] | None = None
+    files_per_month: int = 4
 
     @property
     def _measures(self) -> list[str]:
@@ -67,43 +68,40 @@ class KeyedSums:
     def _read(self, spark: SparkSession, folder: str) -> DataFrame | None:
         try:
             return spark.read.parquet(f"{self.path}/{folder}")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # anything else isn't an empty history
+                raise
             return None
 
-    def applied_batches(self, spark: SparkSession) -> list[int]:
-        """Ids of the batches merged so far, in order (a short list of batch ids)."""
-        applied = self._read(spark, "applied")
+    def _current(self, spark: SparkSession) -> DataFrame | None:
+        applied, versions = self._read(spark, "applied"), self._read(spark, "versions")
         if applied is None:
-            return []
-        return sorted(int(r.batch_id) for r in applied.select("batch_id").distinct().collect())
-
-    def _current(self, spark: SparkSession, applied: list[int]) -> DataFrame | None:
-        versions = self._read(spark, "versions")
-        if not applied or versions is None:
             return None
-        latest = (
-            versions.where(F.col("batch_id").isin(applied))
-            .groupBy("month")
-            .agg(F.max("batch_id").alias("v"))
-        )
+        if versions is None:
+            raise ValueError(f"{self.path} has applied batches but no versions")
+        latest = versions.join(applied, "batch_id", "left_semi").groupBy("month").agg(F.max("batch_id").alias("v"))
+        if latest.isEmpty():  # only empty batches so far
+            return None
         state = spark.read.parquet(f"{self.path}/state")
         return state.join(latest, ["v", "month"], "left_semi")
 
     def state(self, spark: SparkSession) -> DataFrame | None:
-        """The table after the last applied batch, or None before the first."""
-        current = self._current(spark, self.applied_batches(spark))
+        """The table after the last applied batch, or None before the first row."""
+        current = self._current(spark)
         return None if current is None else current.select(*self.keys, *self._measures)
 
     def merge(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> bool:
         """Merge one batch; returns False when the batch was already applied."""
-        applied = self.applied_batches(spark)
-        if batch_id in applied:
-            return False
-        if applied and batch_id < applied[-1]:
-            raise ValueError(f"batch {batch_id} arrives after batch {applied[-1]} was applied")
+        applied = self._read(spark, "applied")
+        if applied is not None:
+            if not applied.where(F.col("batch_id") == batch_id).isEmpty():
+                return False
+            last = applied.agg(F.max("batch_id")).first()[0]
+            if batch_id < last:
+                raise ValueError(f"batch {batch_id} arrives after batch {last} was applied")
         partials = self._with_month(self._partials(batch))
         months = partials.select("month").distinct()
-        previous = self._current(spark, applied)
+        previous = self._current(spark)
         combined = partials
         if previous is not None:
             touched = previous.join(months, "month", "left_semi").select(*self.keys, *self._measures, "month")
@@ -112,8 +110,10 @@ class KeyedSums:
         merged = combined.groupBy(*self.keys, "month").agg(
             *[(F.sum(c).cast(types[c]) if c in types else F.sum(c)).alias(c) for c in self._measures]
         )
+        # A month's rows go to a few files, however many tasks there are.
+        merged = merged.repartition("month", F.pmod(F.xxhash64(*self.keys), F.lit(self.files_per_month)))
         merged.write.mode("overwrite").partitionBy("month").parquet(f"{self.path}/state/v={batch_id}")
-        written = spark.read.parquet(f"{self.path}/state/v={batch_id}").select("month").distinct()
+        written = spark.read.schema(merged.schema).parquet(f"{self.path}/state/v={batch_id}").select("month").distinct()
         written.write.mode("overwrite").parquet(f"{self.path}/versions/batch_id={batch_id}")
         marker = spark.range(1).select(F.current_timestamp().alias("applied_at"))
         marker.write.mode("overwrite").parquet(f"{self.path}/applied/batch_id={batch_id}")

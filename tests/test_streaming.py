@@ -81,7 +81,8 @@ def test_daily_totals_merge_equals_full_recomputation_and_is_idempotent(spark):
     got = sorted(upserts.current_daily_totals(spark, table).collect())
     want = sorted(daily_totals(raw_facts(fb.drop("batch"), names, google.drop("batch"))).collect())
     assert got == want
-    assert table.applied_batches(spark) == [0, 1, 2]
+    applied = spark.read.parquet(f"{table.path}/applied")
+    assert sorted(r.batch_id for r in applied.collect()) == [0, 1, 2]
 
 
 def test_monthly_revenue_merge_handles_late_payments(spark):
