@@ -27,8 +27,8 @@ from kpiforge.llm.pieces import character_classes, default_tokenizer, piece_hash
 from kpiforge.llm.text_hashing import text_slices
 from kpiforge.sources.tables import read_table
 
-#: Pieces whose counts a task remembers; beyond that it starts afresh.
-REMEMBERED = 1_000_000
+#: Pieces whose counts a Python worker remembers, from one task to the next; beyond that it starts afresh.
+REMEMBERED = 800_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -99,16 +99,26 @@ class Transducer:
         return total
 
 
+_machines: dict[str, tuple[Transducer, dict[int, int]]] = {}
+
+
+def _machine(model: str) -> tuple[Transducer, dict[int, int]]:
+    """The worker's transducer for a tokenizer and the counts it knows; only the last one is kept."""
+    if model not in _machines or len(_machines[model][1]) > REMEMBERED:
+        _machines.clear()
+        _machines[model] = Transducer(json.loads(model)), {}
+    return _machines[model]
+
+
 def _count(compiled) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, classes, specials = compiled.value
-        machine = Transducer(json.loads(model))
-        known: dict[int, int] = {}
         for batch in batches:
             n_bytes, n_tokens = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
             for row, data, offsets in text_slices(batch.column("text")):
                 if not len(data):
                     continue
+                machine, known = _machine(model)
                 cuts, first = split(data, offsets, classes, specials)
                 names, at, back = np.unique(piece_hashes(data, cuts), return_index=True, return_inverse=True)
                 counts = np.empty(len(names), np.int64)
@@ -120,9 +130,6 @@ def _count(compiled) -> Callable:
                 sums = np.concatenate([[0], np.cumsum(counts[back])])
                 n_tokens[row : row + len(offsets) - 1] = np.diff(sums[first])
                 n_bytes[row : row + len(offsets) - 1] = np.diff(offsets)
-                if len(known) > REMEMBERED:
-                    known.clear()
-                    machine = Transducer(json.loads(model))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n_bytes), pa.array(n_tokens)], ["doc_id", "n_bytes", "n_tokens"])
 
     return run

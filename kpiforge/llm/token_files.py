@@ -38,8 +38,8 @@ from kpiforge.sources.tables import read_table
 
 #: Sequences in one batch of a file.
 BATCH_ROWS = 256
-#: Pieces whose ids a task remembers; beyond that it starts afresh.
-REMEMBERED = 500_000
+#: Pieces whose ids a Python worker remembers, from one task to the next; beyond that it starts afresh.
+REMEMBERED = 1_000_000
 
 
 class Encoder:
@@ -74,6 +74,17 @@ class Encoder:
             yield row, ids[np.repeat(begins - places[:-1], lengths) + np.arange(places[-1])], places[first]
 
 
+_encoders: dict[tuple[str, str], Encoder] = {}
+
+
+def _encoder(tokenizer: str, classes: np.ndarray, kind: str) -> Encoder:
+    """The worker's encoder for a tokenizer; it keeps only the last one."""
+    if (tokenizer, kind) not in _encoders:
+        _encoders.clear()
+        _encoders[tokenizer, kind] = Encoder(tokenizer, classes, kind)
+    return _encoders[tokenizer, kind]
+
+
 class _Sequences:
     """Gathers documents' ids and writes them as batches of sequences."""
 
@@ -132,7 +143,7 @@ def _write(shared, folder: str, length: int, end_id: int) -> Callable:
         path = f"{base}/{part:06d}-{uuid.uuid4().hex}.arrow"
         for batch in batches:
             if encoder is None:
-                encoder = Encoder(*shared.value)
+                encoder = _encoder(*shared.value)
                 store.create_dir(base, recursive=True)
                 sink = store.open_output_stream(path)
                 sequences = _Sequences(sink, length, encoder.kind)
