@@ -70,13 +70,15 @@ class Items:
                 order = np.argsort(values)
                 self.minima[exponent, k] = values[order], np.array(own)[order]
         # A document without any of the items' minimum shingles can't share a minimum hash.
-        self.telling = np.zeros(1 << _FILTER_BITS, bool)
-        self.telling[np.concatenate(telling) >> np.uint64(64 - _FILTER_BITS)] = True
+        self.telling = np.unique(np.concatenate(telling))
+        self.filter = np.zeros(1 << _FILTER_BITS, bool)
+        self.filter[self.telling >> np.uint64(64 - _FILTER_BITS)] = True
 
     def candidates(self, shingles: np.ndarray) -> set[int]:
         """Items that share a minimum hash with a window of a document's shingles."""
         found: set[int] = set()
-        if not self.sizes or not self.telling[shingles >> np.uint64(64 - _FILTER_BITS)].any():
+        possible = shingles[self.filter[shingles >> np.uint64(64 - _FILTER_BITS)]]
+        if not len(possible) or not (self.telling[np.searchsorted(self.telling, possible) % len(self.telling)] == possible).any():
             return found
         for k, seed in enumerate(_SEEDS):
             blocks, width = np.minimum.reduceat(_hashed(shingles, seed), np.arange(0, len(shingles), 1 << self.sizes[0])), self.sizes[0]

@@ -65,18 +65,17 @@ def default_tokenizer() -> str:
 
 def character_classes(tokenizer: Tokenizer) -> np.ndarray:
     """Class of every code point, asked from the tokenizer itself so that Unicode versions agree."""
-    points = [p for p in [*range(0x40000), *range(0xE0000, 0xE1000)] if not 0xD800 <= p < 0xE000]
     classes = np.full(0x110000, OTHER, np.uint8)
-    unknown = np.ones(len(points), bool)
-    for sign, kind in (("a", LETTER), ("1", DIGIT), ("!", OTHER)):
-        text = "".join(f"{sign}{chr(p)}\r" for p in points)
-        starts = np.array([at[0] for _, at in tokenizer.pre_tokenizer.pre_tokenize_str(text)])
-        cut = np.zeros(len(text) + 1, bool)
-        cut[starts] = True
-        joined = ~cut[1 : len(text) : 3]
-        classes[np.array(points)[joined]] = kind
-        unknown &= ~joined
-    classes[np.array(points)[unknown]] = SPACE
+    for block in [*range(0, 0x40000, 0x1000), 0xE0000]:
+        points = np.array([p for p in range(block, block + 0x1000) if not 0xD800 <= p < 0xE000], np.int64)
+        if not len(points):
+            continue
+        classes[points] = SPACE
+        for sign, kind in (("a", LETTER), ("1", DIGIT), ("!", OTHER)):
+            text = "".join(f"{sign}{chr(p)}\r" for p in points)
+            cut = np.zeros(len(text) + 1, bool)
+            cut[[at[0] for _, at in tokenizer.pre_tokenizer.pre_tokenize_str(text)]] = True
+            classes[points[~cut[1 : len(text) : 3]]] = kind
     return classes
 
 
