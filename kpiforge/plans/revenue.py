@@ -322,10 +322,11 @@ FROM game_payments GROUP BY user_id
 
 REVENUE_COHORT_LTV_SQL = f"""
 WITH a AS ({REVENUE_COHORT_ACTIVITY_SQL}),
-     s AS (SELECT cohort_month, active_users AS cohort_users FROM a WHERE months_since = 0)
+     s AS (SELECT cohort_month, active_users AS cohort_users FROM a WHERE months_since = 0),
+     l AS (SELECT cohort_month, max(months_since) AS months FROM a GROUP BY cohort_month)
 SELECT s.cohort_month, CAST(o.k AS INTEGER) AS months_since, s.cohort_users,
        CAST(sum(a.revenue) AS DECIMAL(38,2)) AS cumulative_revenue, CAST(sum(a.revenue) AS DOUBLE) / s.cohort_users AS ltv
-FROM s JOIN range(0, 1000) o(k) ON o.k <= (SELECT max(months_since) FROM a WHERE a.cohort_month = s.cohort_month)
+FROM s JOIN l USING (cohort_month) JOIN range(0, 1000) o(k) ON o.k <= l.months
 JOIN a ON a.cohort_month = s.cohort_month AND a.months_since <= o.k
-GROUP BY ALL
+GROUP BY s.cohort_month, o.k, s.cohort_users
 """
