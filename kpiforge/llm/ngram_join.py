@@ -11,7 +11,13 @@ Copies are joined once: documents with equal shingle sets form a class, and only
 classes are compared. The comparison runs twice. First each class meets only
 the smallest class that shares a prefix shingle with it, which connects large
 groups of near copies at linear cost. Then all remaining pairs between
-different components are compared, so that no link between groups is missed.
+different components are compared, so that no link between groups is missed:
+each class with its most promising partner first, then what is still apart.
+
+Whether a pair can be similar is first asked of two short parity sketches
+(Mitzenmacher et al., 2014). Sets that differ in d shingles have sketches that
+differ in at most d bits, so a pair with more differing bits than similar sets
+may have is left out for certain, before its texts are read.
 """
 
 from __future__ import annotations
@@ -37,6 +43,8 @@ VERIFY_COST = 16.0
 LONGEST_EXTENSION = 32
 #: How often documents without a possible partner are taken out of the index, which makes others lose theirs.
 PRUNINGS = 2
+#: 64-bit words in the parity sketch of a set.
+SKETCH_WORDS = 8
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -56,6 +64,13 @@ def class_of(shingles: np.ndarray) -> int | None:
     return int(mix(total ^ np.bitwise_xor.reduce(shingles)).view(np.int64)[0])
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit per bucket of a shingle set: whether it holds an odd number of them."""
+    buckets = (shingles >> np.uint64(40)) % np.uint64(64 * SKETCH_WORDS)
+    odd = np.bincount(buckets.astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _profile(size: int) -> Callable:
     """Per document its class and set size; per block of shingles those that repeat often in it."""
 
@@ -65,6 +80,7 @@ def _profile(size: int) -> Callable:
             yield _rows(
                 doc_id=batch.column("doc_id"), text_hash=batch.column("text_hash"), n=pa.array([len(s) for s in sets], pa.int64()),
                 class_id=pa.array([class_of(s) for s in sets], pa.int64()),
+                sketch=pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64())),
             )
             shingles = np.sort(np.concatenate(sets)) if sets else np.empty(0, np.uint64)
             starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]])) if len(shingles) else np.empty(0, int)
@@ -75,7 +91,8 @@ def _profile(size: int) -> Callable:
     return run
 
 
-_PROFILE = {"doc_id": pa.int64(), "text_hash": pa.int64(), "n": pa.int64(), "class_id": pa.int64(), "shingle": pa.int64(), "held": pa.int64()}
+_PROFILE = {"doc_id": pa.int64(), "text_hash": pa.int64(), "n": pa.int64(), "class_id": pa.int64(), "sketch": pa.list_(pa.int64()),
+            "shingle": pa.int64(), "held": pa.int64()}
 
 
 def _rows(**columns: pa.Array) -> pa.RecordBatch:
@@ -155,7 +172,7 @@ def near_duplicates(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataF
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     profile = texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
-        _profile(ngram), "doc_id long, text_hash long, n long, class_id long, shingle long, held long"
+        _profile(ngram), "doc_id long, text_hash long, n long, class_id long, sketch array<long>, shingle long, held long"
     )
     profile = write_report(spark, profile, "shingle-profile")
     members = profile.where("n is not null").select("doc_id", "text_hash", "n", "class_id")
@@ -177,7 +194,9 @@ def near_duplicates(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataF
     same = Window.partitionBy("shingle")
     index = index.withColumn("low", F.min(F.struct("class_id", "n", "needed", "reach")).over(same))
     index = write_report(spark, index, "shared-prefixes")
-    names = members.where("class_id is not null").groupBy("class_id").agg(F.min("doc_id").alias("doc_id"), F.min("n").alias("n"))
+    names = profile.where("class_id is not null").groupBy("class_id").agg(
+        F.min("doc_id").alias("doc_id"), F.min("n").alias("n"), F.min("sketch").alias("sketch")
+    )
     names = write_report(spark, names, "document-classes")
 
     # Similar sets have percent / (100 + percent) of their summed sizes in common.
@@ -198,16 +217,31 @@ def near_duplicates(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataF
     )
     mixed = (
         sides.withColumn("one", F.min("component").over(same)).withColumn("other", F.max("component").over(same))
-        .where("one <> other").drop("one", "other")
+        .where("one <> other").drop("one", "other").join(names.select("class_id", "sketch"), "class_id")
     )
     mixed = write_report(spark, mixed, "mixed-prefixes")
-    left = mixed.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("class_id", "n", "needed", "reach", "component")])
-    right = mixed.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("class_id", "n", "needed", "reach", "component")])
+    columns = ("class_id", "n", "needed", "reach", "component", "sketch")
+    left = mixed.select("shingle", *[F.col(c).alias(f"{c}_a") for c in columns])
+    right = mixed.select("shingle", *[F.col(c).alias(f"{c}_b") for c in columns])
+    apart = " + ".join(f"bit_count(sketch_a[{k}] ^ sketch_b[{k}])" for k in range(SKETCH_WORDS))
+    close = f"{100 + percent} * ({apart}) <= {100 - percent} * (n_a + n_b)"
+    together = F.expr(f"class_id_a < class_id_b and component_a <> component_b and {fits} and {close}")
     rest = (
-        left.join(right, "shingle").where(f"class_id_a < class_id_b and component_a <> component_b and {fits}")
+        left.join(right, (left["shingle"] == right["shingle"]) & together)
         .groupBy(F.col("class_id_a").alias("a"), F.col("class_id_b").alias("b"))
-        .agg(F.count("*").alias("shared"), F.min(F.least("needed_a", "needed_b")).alias("least"))
-        .where("shared >= least").select("a", "b")
+        .agg(F.count("*").alias("shared"), F.min(F.least("needed_a", "needed_b")).alias("least"),
+             F.min(F.expr(f"({apart}) / (n_a + n_b)")).alias("apart"))
+        .where("shared >= least").select("a", "b", "apart")
+    )
+    rest = write_report(spark, rest, "remaining-pairs")
+    ends = rest.select("a", "b", "apart", F.explode(F.array("a", "b")).alias("end"))
+    nearest = ends.groupBy("end").agg(F.min(F.struct("apart", "a", "b")).alias("pair")).select("pair.a", "pair.b").distinct()
+    links = links.union(_verified(spark, texts, names, nearest, ngram, percent))
+    groups = connected_components(links)
+    of = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"component_{end}"))
+    rest = (
+        rest.join(of("a"), "a", "left").join(of("b"), "b", "left")
+        .where("coalesce(component_a, a) <> coalesce(component_b, b)").select("a", "b")
     )
     more = _verified(spark, texts, names, rest, ngram, percent)
     if not more.isEmpty():
