@@ -10,9 +10,9 @@ is verified. The order comes from counts over all documents.
 Copies are joined once: documents with equal shingle sets form a class, and only
 classes are compared. The comparison runs twice. First each class meets only
 the smallest class that shares a prefix shingle with it, which connects large
-groups of near copies at linear cost. Then all remaining pairs between
-different components are compared, so that no link between groups is missed:
-each class with its most promising partner first, then what is still apart.
+groups of near copies at linear cost; so do rounds in which each class meets
+the closest of its neighbours in the index. Then all remaining pairs between
+different components are compared, so that no link between groups is missed.
 
 Whether a pair can be similar is first asked of two short parity sketches
 (Mitzenmacher et al., 2014). Sets that differ in d shingles have sketches that
@@ -45,6 +45,8 @@ LONGEST_EXTENSION = 32
 PRUNINGS = 2
 #: 64-bit words in the parity sketch of a set.
 SKETCH_WORDS = 8
+#: How often classes are linked with a close one beside them in the index before all remaining pairs are compared.
+NEIGHBOUR_ROUNDS = 2
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -211,20 +213,32 @@ def near_duplicates(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataF
     links = _verified(spark, texts, names, stars, ngram, percent)
     groups = connected_components(links)
 
-    # What remains: pairs that share a prefix shingle but lie in different components.
-    sides = index.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").select(
-        "shingle", "class_id", "n", "needed", "reach", F.coalesce("component", "class_id").alias("component")
-    )
-    mixed = (
-        sides.withColumn("one", F.min("component").over(same)).withColumn("other", F.max("component").over(same))
-        .where("one <> other").drop("one", "other").join(names.select("class_id", "sketch"), "class_id")
-    )
-    mixed = write_report(spark, mixed, "mixed-prefixes")
+    sketches = names.select("class_id", "sketch")
+    apart = " + ".join(f"bit_count(sketch_a[{k}] ^ sketch_b[{k}])" for k in range(SKETCH_WORDS))
+    close = f"{100 + percent} * ({apart}) <= {100 - percent} * (n_a + n_b)"
+    mixed = write_report(spark, _mixed(index, groups), "mixed-prefixes")
+    for turn in range(NEIGHBOUR_ROUNDS):
+        # Each entry meets the next one of its shingle in an order that differs from shingle to shingle.
+        shuffled = Window.partitionBy("shingle").orderBy(F.xxhash64("class_id", "shingle", F.lit(turn)), "class_id")
+        entry = F.struct("class_id", "n", "reach", "component")
+        beside = (
+            mixed.select(entry.alias("x"), F.lead(entry).over(shuffled).alias("y"))
+            .select(*[F.col(f"{side}.{c}").alias(f"{c}_{end}") for side, end in (("x", "a"), ("y", "b")) for c in ("class_id", "n", "reach", "component")])
+            .where(f"component_a <> component_b and {fits}")
+            .select(F.least("class_id_a", "class_id_b").alias("a"), F.greatest("class_id_a", "class_id_b").alias("b"), "n_a", "n_b")
+            .dropDuplicates(["a", "b"])
+            .join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b").where(close)
+            .selectExpr("a", "b", f"({apart}) / (n_a + n_b) as apart")
+        )
+        links = links.union(_verified(spark, texts, names, _nearest(beside), ngram, percent))
+        groups = connected_components(links)
+        mixed = write_report(spark, _mixed(index, groups), "mixed-prefixes")
+
+    # What remains: all pairs that share a prefix shingle but still lie in different components.
     columns = ("class_id", "n", "needed", "reach", "component", "sketch")
+    mixed = mixed.join(sketches, "class_id")
     left = mixed.select("shingle", *[F.col(c).alias(f"{c}_a") for c in columns])
     right = mixed.select("shingle", *[F.col(c).alias(f"{c}_b") for c in columns])
-    apart = " + ".join(f"bit_count(sketch_a[{k}] ^ sketch_b[{k}])" for k in range(SKETCH_WORDS))
-    close = f"{100 + percent} * ({apart}) <= {100 - percent} * (n_a + n_b)"
     together = F.expr(f"class_id_a < class_id_b and component_a <> component_b and {fits} and {close}")
     rest = (
         left.join(right, (left["shingle"] == right["shingle"]) & together)
@@ -234,9 +248,7 @@ def near_duplicates(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataF
         .where("shared >= least").select("a", "b", "apart")
     )
     rest = write_report(spark, rest, "remaining-pairs")
-    ends = rest.select("a", "b", "apart", F.explode(F.array("a", "b")).alias("end"))
-    nearest = ends.groupBy("end").agg(F.min(F.struct("apart", "a", "b")).alias("pair")).select("pair.a", "pair.b").distinct()
-    links = links.union(_verified(spark, texts, names, nearest, ngram, percent))
+    links = links.union(_verified(spark, texts, names, _nearest(rest), ngram, percent))
     groups = connected_components(links)
     of = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"component_{end}"))
     rest = (
@@ -257,6 +269,22 @@ def near_duplicates(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataF
     )
 
 
+def _mixed(index: DataFrame, groups: DataFrame) -> DataFrame:
+    """The entries of shingles whose classes lie in more than one component, with the component of each."""
+    same = Window.partitionBy("shingle")
+    sides = index.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").select(
+        "shingle", "class_id", "n", "needed", "reach", F.coalesce("component", "class_id").alias("component")
+    )
+    ends = sides.withColumn("one", F.min("component").over(same)).withColumn("other", F.max("component").over(same))
+    return ends.where("one <> other").drop("one", "other")
+
+
+def _nearest(pairs: DataFrame) -> DataFrame:
+    """For each class the pair whose sketches lie least apart, so at most one pair a class."""
+    ends = pairs.select("a", "b", "apart", F.explode(F.array("a", "b")).alias("end"))
+    return ends.groupBy("end").agg(F.min(F.struct("apart", "a", "b")).alias("pair")).select("pair.a", "pair.b").distinct()
+
+
 def _shared(index: DataFrame) -> DataFrame:
     """The entries of shingles that more than one class has."""
     same = Window.partitionBy("shingle")
