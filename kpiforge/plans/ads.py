@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from kpiforge.functions.dates import month_start
 from kpiforge.functions.ratios import ad_kpis, percent_change, ratio_double, sql_rounded_ratio
 from kpiforge.functions.text import decode_label, romanize_ukrainian, utm_campaign_label
-from kpiforge.sources.sinks import write_report
+from kpiforge.sources.sinks import new_run_dir, publish, write_report
 from kpiforge.sources.tables import read_table
 
 MEASURES = ["spend", "impressions", "reach", "clicks", "leads", "value"]
@@ -79,6 +79,30 @@ def unnamed_facts(fb_ads: DataFrame, google_ads: DataFrame) -> DataFrame:
     return zero_fill(social.unionByName(search))
 
 
+def campaign_name_spellings(facts: DataFrame) -> DataFrame:
+    """Each campaign name beside the most used spelling of the same campaign.
+
+    Names that differ only in case, outer spaces or runs of spaces are one
+    campaign. Its standard spelling has the most fact rows; among equals, the
+    first by code point.
+    """
+    plain = F.regexp_replace(F.trim(F.lower("campaign_name")), " +", " ")
+    names = (
+        facts.where("campaign_name is not null").groupBy("campaign_name")
+        .agg(F.count("*").alias("fact_rows"), F.coalesce(F.sum("spend"), F.lit(0)).alias("spend"))
+    )
+    best = F.min(F.struct(-F.col("fact_rows"), "campaign_name")).over(Window.partitionBy(plain))
+    return names.select("campaign_name", best["campaign_name"].alias("standard_name"), "fact_rows", "spend")
+
+
+def published_months(facts: DataFrame) -> DataFrame:
+    """Rows, totals and dates of each month and channel in published facts."""
+    return facts.groupBy("ad_month", "source").agg(
+        F.count("*").alias("fact_rows"), *_totals(measures=tuple(MEASURES)),
+        F.min("ad_date").alias("first_date"), F.max("ad_date").alias("last_date"),
+    )
+
+
 def _totals(prefix: str = "t_", measures: tuple[str, ...] = ("spend", "impressions", "clicks", "value")) -> list[Column]:
     return [F.sum(m).alias(prefix + m) for m in measures]
 
@@ -312,6 +336,18 @@ def ads_campaign_label_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return campaign_label_map(raw_facts(*_channels(spark, tables_dir)))
 
 
+def ads_campaign_name_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map every spelling of a campaign name to one, so that reports don't split a campaign."""
+    return campaign_name_spellings(unified_daily_facts(*_channels(spark, tables_dir)))
+
+
+def ads_facts_publish(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the unified facts by month at ``target`` (a new folder if none is given) and report what lies there."""
+    facts = unified_daily_facts(*_channels(spark, tables_dir)).withColumn("ad_month", month_start(F.col("ad_date")))
+    by_month = facts.repartition("ad_month", F.pmod(F.xxhash64("ad_date", "source"), F.lit(4)))  # a few files a month
+    return published_months(publish(by_month, target or new_run_dir(spark, "ads-facts"), ["ad_month"]))
+
+
 def ads_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the daily totals report and return it."""
     return write_report(spark, daily_totals(raw_facts(*_channels(spark, tables_dir))), "ads_daily_totals")

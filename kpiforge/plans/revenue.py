@@ -206,6 +206,45 @@ def _payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "game_payments")
 
 
+def churn_and_return(payments: DataFrame) -> DataFrame:
+    """Paying users who left, came back or were new, per calendar month, with the revenue lost and regained.
+
+    Each user's paying month says what it means for itself and for the month
+    after, so payments are read once. Payments without a user or date don't count.
+    """
+    month = month_start(F.col("payment_date"))
+    paid = (
+        payments.where("user_id is not null and payment_date is not null").groupBy("user_id", month.alias("m"))
+        .agg(F.coalesce(F.sum("revenue_amount_usd"), F.lit(0)).cast(MONEY).alias("revenue"))
+    )
+    own = Window.partitionBy("user_id").orderBy("m")
+    paid = paid.withColumns({"before": F.lag("m").over(own), "after": F.lead("m").over(own), "next": F.add_months("m", 1)})
+    effects = paid.selectExpr(
+        """inline(array(
+            named_struct('payment_month', m, 'paid', 1, 'previous', 0, 'new', int(before is null),
+                'returned', int(coalesce(before < add_months(m, -1), false)), 'churned', 0, 'revenue', revenue),
+            named_struct('payment_month', next, 'paid', 0, 'previous', 1, 'new', 0,
+                'returned', 0, 'churned', int(coalesce(after > next, true)), 'revenue', revenue)))"""
+    )
+    sums = effects.groupBy("payment_month").agg(
+        *[F.sum(c).alias(f"{c}_users") for c in ("paid", "previous", "new", "returned", "churned")],
+        *[F.sum(F.col("revenue") * F.col(c)).cast(MONEY).alias(f"{c}_revenue") for c in ("churned", "returned")],
+    )
+    span = paid.agg(F.min("m").alias("first"), F.max("m").alias("last")).where("first is not null")
+    months = span.selectExpr("explode(sequence(first, last, interval 1 month)) as payment_month")
+    counts = ["paid_users", "previous_users", "new_users", "returned_users", "churned_users"]
+    return months.join(sums, "payment_month", "left").na.fill(0, counts).select(
+        "payment_month", *counts,
+        *[F.coalesce(c, F.lit(0).cast(MONEY)).alias(c) for c in ("churned_revenue", "returned_revenue")],
+        F.try_divide(F.col("churned_users") * 100.0, F.col("previous_users").cast("double")).alias("churn_rate"),
+    )
+
+
+def revenue_churn_and_return(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly churn rate with the users who come back after a gap."""
+    return churn_and_return(read_table(spark, tables_dir, "game_payments"))
+
+
 def revenue_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the revenue movements table and return it."""
     report = revenue_movements_report(_payments(spark, tables_dir), read_table(spark, tables_dir, "game_users"))

@@ -12,9 +12,11 @@ another one wrote and a lost executor loses nothing.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -71,3 +73,25 @@ def write_table(
 def write_report(spark: SparkSession, df: DataFrame, label: str, fmt: str = "parquet") -> DataFrame:
     """Write a report under a fresh run folder and return the written table."""
     return write_table(df, new_run_dir(spark, label), fmt=fmt)
+
+
+def publish(df: DataFrame, target: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Publish ``df`` at ``target``, a folder that the caller chooses, and return the published copy.
+
+    Each call writes a complete copy of its own and then adds a line to the
+    target's log, which makes it the current one. Readers using
+    :func:`read_published` thus see the earlier copy or the new one, never a
+    mixture, and a stopped call changes nothing for them. Nothing is deleted:
+    the owner of ``target`` may remove copies that the log no longer ends with.
+    """
+    copy = uuid.uuid4().hex
+    write_table(df, f"{target}/copies/{copy}", partition_by=partition_by)
+    entry = df.sparkSession.range(1).selectExpr(f"'{copy}' as copy", f"{time.time_ns()} as published_ns")
+    entry.write.mode("append").parquet(f"{target}/log")
+    return read_published(df.sparkSession, target)
+
+
+def read_published(spark: SparkSession, target: str) -> DataFrame:
+    """The copy that :func:`publish` put at ``target`` last."""
+    newest = spark.read.parquet(f"{target}/log").agg(F.max_by("copy", F.struct("published_ns", "copy"))).first()[0]
+    return spark.read.parquet(f"{target}/copies/{newest}")
