@@ -72,6 +72,38 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want)) and kept.columns == _docs(spark, texts).columns
 
 
+def test_group_of_copies_around_the_threshold(spark):
+    """Copies of one text with one to five changed words: some pairs are similar enough, most aren't."""
+    rng = random.Random(11)
+    first = [f"w{k}" for k in range(120)]
+    texts = []
+    for _ in range(150):
+        words = list(first)
+        for at in rng.sample(range(120), rng.randint(1, 5)):
+            words[at] = f"x{rng.randrange(40)}"
+        texts.append(words)
+    sets = [{tuple(w[k : k + 4]) for k in range(len(w) - 3)} for w in texts]
+    root = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    docs = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in ngram_join.near_duplicates(docs, ngram=4, percent=85).collect()}
+    assert 1 < len(set(root)) < len(root)
+    assert got == dict(enumerate(root))
+
+
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(5)
+    pool = rng.integers(0, 2**63, 3000).astype(np.uint64)
+    for size in (0, 1, 30, 400, 2500):
+        a, b = (np.unique(rng.choice(pool, size)) for _ in range(2))
+        bits = sum(int(x).bit_count() for x in (ngram_join.parity_sketch(a) ^ ngram_join.parity_sketch(b)).view(np.uint64))
+        assert bits <= len(np.setxor1d(a, b))
+
+
 def test_repeats_match_brute_force(spark):
     texts, seen, want = _corpus(), set(), {}
     for i, text in enumerate(texts):
