@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+from unicodedata import category
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -29,7 +30,10 @@ _PADDING = 16
 # States: a piece must start; inside letters, digits, signs, white space; after a blank that joins what follows; one or
 # two letters of a contraction to come.
 _NEW, _IN_L, _IN_N, _IN_O, _IN_W, _JOIN, _ONE, _TWO = range(8)
-_CHUNK = 64
+_CHUNK = 256
+# After any symbol, states that lead to the same next state are one kind; one state stands for each kind.
+_KINDS = np.array([_NEW, _IN_O, _ONE, _TWO], np.uint8)
+_KIND = np.array([0, 0, 0, 1, 0, 1, 2, 3], np.uint8)
 
 
 def _machine() -> tuple[np.ndarray, np.ndarray]:
@@ -64,18 +68,28 @@ def default_tokenizer() -> str:
 
 
 def character_classes(tokenizer: Tokenizer) -> np.ndarray:
-    """Class of every code point, asked from the tokenizer itself so that Unicode versions agree."""
+    """Class of every code point, asked from the tokenizer itself so that Unicode versions agree.
+
+    Characters that Python takes for one class are asked about together, and one by one only if they form several pieces.
+    """
+    pieces = tokenizer.pre_tokenizer.pre_tokenize_str
+    signs = (("a", LETTER), ("1", DIGIT), ("!", OTHER))
+    kinds = {"L": LETTER, "N": DIGIT}
     classes = np.full(0x110000, OTHER, np.uint8)
     for block in [*range(0, 0x40000, 0x1000), 0xE0000]:
         points = np.array([p for p in range(block, block + 0x1000) if not 0xD800 <= p < 0xE000], np.int64)
-        if not len(points):
-            continue
-        classes[points] = SPACE
-        for sign, kind in (("a", LETTER), ("1", DIGIT), ("!", OTHER)):
-            text = "".join(f"{sign}{chr(p)}\r" for p in points)
-            cut = np.zeros(len(text) + 1, bool)
-            cut[[at[0] for _, at in tokenizer.pre_tokenizer.pre_tokenize_str(text)]] = True
-            classes[points[~cut[1 : len(text) : 3]]] = kind
+        likely = np.array([kinds.get(category(chr(p))[0], OTHER) for p in points])
+        for sign, kind in signs:
+            alike = points[likely == kind]
+            if len(pieces(sign + "".join(map(chr, alike)))) == 1:
+                classes[alike] = kind
+                continue
+            classes[alike] = SPACE
+            for before, found in signs:
+                text = "".join(f"{before}{chr(p)}\r" for p in alike)
+                cut = np.zeros(len(text) + 1, bool)
+                cut[[at[0] for _, at in pieces(text)]] = True
+                classes[alike[~cut[1 : len(text) : 3]]] = found
     return classes
 
 
@@ -91,15 +105,15 @@ def _cuts(symbols: np.ndarray) -> np.ndarray:
     chunks[:n] = symbols
     chunks = np.ascontiguousarray(chunks.reshape(-1, _CHUNK).T)
     table = _STEP.ravel()
-    maps = np.broadcast_to(np.arange(8, dtype=np.uint8), (chunks.shape[1], 8))
+    maps = np.broadcast_to(_KINDS[:, None], (4, chunks.shape[1]))
     for row in chunks:
-        maps = table[(row.astype(np.uint8) * np.uint8(8))[:, None] + maps]
+        maps = table[row * np.uint8(8) + maps]
     distance = 1
-    while distance < len(maps):  # prefix scan: maps[i] becomes the map of all chunks up to i
-        later = np.take_along_axis(maps[distance:], maps[:-distance].astype(np.intp), axis=1)  # apply the earlier map first
-        maps = np.concatenate([maps[:distance], later])
+    while distance < maps.shape[1]:  # prefix scan: maps[:, i] becomes the map of all chunks up to i
+        later = np.take_along_axis(maps[:, distance:], _KIND[maps[:, :-distance]].astype(np.intp), axis=0)  # the earlier map first
+        maps = np.concatenate([maps[:, :distance], later], axis=1)
         distance *= 2
-    state = np.concatenate([[np.uint8(_NEW)], maps[:-1, _NEW]])
+    state = np.concatenate([[np.uint8(_NEW)], maps[0, :-1]])
     cuts = np.empty(chunks.shape, bool)
     for k, row in enumerate(chunks):
         at = row * np.uint8(8) + state

@@ -62,11 +62,11 @@ class Encoder:
             if len(self.known) > REMEMBERED:
                 self.known.clear()
             names = names.tolist()
-            new = [i for i, name in enumerate(names) if name not in self.known]
+            each = [*map(self.known.get, names)]
+            new = [i for i, ids in enumerate(each) if ids is None]
             pieces = [data[cuts[at[i]] : cuts[at[i] + 1]].tobytes().decode() for i in new]
             for i, found in zip(new, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
-                self.known[names[i]] = np.array(found.ids, self.kind).tobytes()
-            each = [self.known[name] for name in names]
+                each[i] = self.known[names[i]] = np.array(found.ids, self.kind).tobytes()
             ids = np.frombuffer(b"".join(each), self.kind)
             lengths = np.fromiter(map(len, each), np.int64, len(each)) // self.kind.itemsize
             begins, lengths = (np.cumsum(lengths) - lengths)[back], lengths[back]
