@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from kpiforge.llm.pieces import character_classes, default_tokenizer, piece_hashes, special_texts, split
+from kpiforge.llm.pieces import byte_characters, character_classes, default_tokenizer, piece_hashes, special_texts, split
 from kpiforge.llm.text_hashing import text_slices
 from kpiforge.sources.tables import read_table
 
@@ -31,13 +31,6 @@ from kpiforge.sources.tables import read_table
 REMEMBERED = 800_000
 
 
-def byte_characters() -> dict[str, int]:
-    """The printable character that stands for each byte in byte-level vocabularies, and its byte."""
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class Transducer:
     """Counts the BPE tokens of single pieces. ``model`` is the ``model`` part of a tokenizer file."""
 

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from kpiforge.llm.pieces import character_classes, default_tokenizer, piece_hashes, special_texts, split
+from kpiforge.llm.pieces import byte_characters, character_classes, default_tokenizer, piece_hashes, special_texts, split
 from kpiforge.llm.text_hashing import text_slices
 from kpiforge.sources.sinks import new_run_dir, write_table
 from kpiforge.sources.tables import read_table
@@ -48,9 +48,18 @@ class Encoder:
     def __init__(self, tokenizer: str, classes: np.ndarray, kind: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
         self.tokenizer, self.classes, self.kind = Tokenizer.from_str(tokenizer), classes, np.dtype(kind)
-        self.specials = special_texts(self.tokenizer)
+        self.model, self.specials = self.tokenizer.model, special_texts(self.tokenizer)
+        self.letters = {byte: letter for letter, byte in byte_characters().items()}
         self.known: dict[int, bytes] = {}
 
+    def piece(self, piece: bytes) -> bytes:
+        """The ids of one piece. The model alone gives them, at half the cost of a call that cuts texts into pieces first."""
+        if piece in self.specials:
+            ids = [self.tokenizer.token_to_id(piece.decode())]
+        else:
+            ids = [token.id for token in self.model.tokenize(piece.decode("latin-1").translate(self.letters))]
+        return np.array(ids, self.kind).tobytes()
+
     def texts(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Yield ``(first row, ids, first id of each text and the end)`` for runs of rows."""
         for row, data, offsets in text_slices(column):
@@ -63,10 +72,9 @@ class Encoder:
                 self.known.clear()
             names = names.tolist()
             each = [*map(self.known.get, names)]
-            new = [i for i, ids in enumerate(each) if ids is None]
-            pieces = [data[cuts[at[i]] : cuts[at[i] + 1]].tobytes().decode() for i in new]
-            for i, found in zip(new, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
-                each[i] = self.known[names[i]] = np.array(found.ids, self.kind).tobytes()
+            for i, ids in enumerate(each):
+                if ids is None:
+                    each[i] = self.known[names[i]] = self.piece(data[cuts[at[i]] : cuts[at[i] + 1]].tobytes())
             ids = np.frombuffer(b"".join(each), self.kind)
             lengths = np.fromiter(map(len, each), np.int64, len(each)) // self.kind.itemsize
             begins, lengths = (np.cumsum(lengths) - lengths)[back], lengths[back]
