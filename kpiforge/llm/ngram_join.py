@@ -47,6 +47,8 @@ PRUNINGS = 2
 SKETCH_WORDS = 8
 #: How often classes are linked with a close one beside them in the index before all remaining pairs are compared.
 NEIGHBOUR_ROUNDS = 2
+#: Rows of 64 marks in the map of wanted documents, which is broadcast: it never has more, however many are wanted.
+MAP_ROWS = 1 << 18
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -314,7 +316,7 @@ def _verified(spark: SparkSession, texts: DataFrame, names: DataFrame, pairs: Da
     pairs = write_report(spark, pairs, "candidate-pairs")
     wanted = pairs.select(F.col("a").alias("class_id")).union(pairs.select("b")).distinct()
     wanted = write_report(spark, names.join(wanted, "class_id", "left_semi").select("doc_id", "class_id", "n"), "candidate-documents")
-    found = texts.join(wanted, "doc_id")
+    found = _likely(texts, wanted).join(wanted, "doc_id")
     # A doc_id may name several texts: take the one that belongs to the class.
     found = write_report(spark, found.mapInArrow(_own_text(ngram), "class_id long, text string"), "candidate-texts").dropDuplicates(["class_id"])
     a = found.select(F.col("class_id").alias("a"), F.col("text").alias("text_a"))
@@ -323,6 +325,17 @@ def _verified(spark: SparkSession, texts: DataFrame, names: DataFrame, pairs: Da
     return write_report(spark, checked, "verified-pairs")
 
 
+def _likely(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts of all wanted documents and of few others, found without moving any text.
+
+    Each wanted ``doc_id`` sets one mark of a map of fixed size, so the join that follows shuffles only what is marked.
+    """
+    row = "pmod(xxhash64(doc_id), {}) as row".format(MAP_ROWS)
+    mark = "cast(pmod(shiftrightunsigned(xxhash64(doc_id), 32), 64) as int) as mark"
+    marks = wanted.selectExpr(row, mark).groupBy("row").agg(F.expr("bit_or(shiftleft(1L, mark)) as marks"))
+    return texts.selectExpr("*", row, mark).join(F.broadcast(marks), "row").where("bit_get(marks, mark) = 1").select("doc_id", "text")
+
+
 def _own_text(size: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
