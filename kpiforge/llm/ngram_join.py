@@ -41,7 +41,7 @@ ORDINARY = 0.25
 #: Cost of verifying a candidate pair against that of an entry in the prefix index.
 VERIFY_COST = 16.0
 LONGEST_EXTENSION = 32
-#: How often documents without a possible partner are taken out of the index, which makes others lose theirs.
+#: How often shingles that no similar pair can share are taken out of the index, which makes others lose their use.
 PRUNINGS = 2
 #: 64-bit words in the parity sketch of a set.
 SKETCH_WORDS = 8
@@ -192,9 +192,10 @@ def near_duplicates(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataF
     index = texts.mapInArrow(_prefixes(ngram, percent, frequent), "shingle long, class_id long, n int, needed int, front int")
     index = _shared(index.repartition("shingle").dropDuplicates(["shingle", "class_id"]))
     for _ in range(PRUNINGS):
-        # Shingles at the front that no other class has can't be in common with any: the rest must suffice.
+        # Of two fronts one ends first in the common order. What its shingles have in common with the other set is at the
+        # other's front too, so its class can share its reach at most. The other class may share more than its own reach.
         index = index.withColumn("reach", F.col("n") - F.col("front") + F.count("*").over(Window.partitionBy("class_id")).cast("int"))
-        index = _shared(index.where(f"100 * reach >= {percent} * n"))
+        index = _shared(index, f"100 * reach >= {percent} * n")
     same = Window.partitionBy("shingle")
     index = index.withColumn("low", F.min(F.struct("class_id", "n", "needed", "reach")).over(same))
     index = write_report(spark, index, "shared-prefixes")
@@ -204,7 +205,7 @@ def near_duplicates(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataF
     names = write_report(spark, names, "document-classes")
 
     # Similar sets have percent / (100 + percent) of their summed sizes in common.
-    fits = f"{100 + percent} * least(reach_a, reach_b) >= {percent} * (n_a + n_b) and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
+    fits = f"{100 + percent} * greatest(reach_a, reach_b) >= {percent} * (n_a + n_b) and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
     stars = (
         index.where("class_id <> low.class_id")
         .groupBy(F.col("low.class_id").alias("a"), F.col("class_id").alias("b"))
@@ -287,11 +288,11 @@ def _nearest(pairs: DataFrame) -> DataFrame:
     return ends.groupBy("end").agg(F.min(F.struct("apart", "a", "b")).alias("pair")).select("pair.a", "pair.b").distinct()
 
 
-def _shared(index: DataFrame) -> DataFrame:
-    """The entries of shingles that more than one class has."""
+def _shared(index: DataFrame, able: str = "true") -> DataFrame:
+    """The entries of shingles that more than one class has, at least one of them ``able``."""
     same = Window.partitionBy("shingle")
     held = index.withColumn("first", F.min("class_id").over(same)).withColumn("last", F.max("class_id").over(same))
-    return held.where("first <> last").drop("first", "last")
+    return held.withColumn("able", F.max(F.expr(able)).over(same)).where("first <> last and able").drop("first", "last", "able")
 
 
 def one_of_each(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataFrame:

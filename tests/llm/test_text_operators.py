@@ -59,7 +59,9 @@ def test_components(spark):
 
 
 def test_near_duplicates_match_all_pairs(spark):
-    texts = _corpus()
+    # Made-up short texts, each followed by itself with a word appended: the longer one's front holds more.
+    short = [[f"p{n}x{k}" for k in range(n)] for n in range(9, 49)]
+    texts = _corpus() + [" ".join(words + more) for words in short for more in ([], ["more"])]
     sets = []
     for t in texts:
         w = (t or "").lower().split()
