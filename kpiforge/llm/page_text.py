@@ -32,12 +32,14 @@ from kpiforge.sources.tables import table_path
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|noscript|template|svg|iframe|select|textarea|button|object)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|iframe|textarea)\b[^>]*+(?<!/)>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?][^>]*+>",
     re.S | re.I,
 )
 ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
+#: Elements whose content isn't text of the page. One that isn't closed is empty.
+UNREAD = frozenset("noscript template svg select button object".split())
 #: Elements that structure a page; the template consists of them.
 CONTAINERS = frozenset(
     "html body div section article main nav aside header footer form figure fieldset dialog details menu ul ol dl table".split()
@@ -80,6 +82,22 @@ def _aside(label: str, within_article: bool) -> bool:
     return tag in ASIDE_TAGS or bool(names) or (tag == "header" and not within_article)
 
 
+def _unread(tokens: list[re.Match]) -> dict[int, int]:
+    """Where elements that aren't read start and end, as positions in ``tokens``."""
+    started: dict[str, list[int]] = {tag: [] for tag in UNREAD}
+    ends = {}
+    for k, token in enumerate(tokens):
+        tag = (token.group(3) or "").lower()
+        if tag not in UNREAD:
+            continue
+        if not token.group(2):
+            if not token.group(4).endswith("/"):
+                started[tag].append(k)
+        elif started[tag]:
+            ends[started[tag].pop()] = k
+    return ends
+
+
 def parse(page: str) -> list:
     """A page as ``[label, children]``; a child is the same or a block ``[label, text, characters in links]``."""
     root: list = ["", []]
@@ -94,11 +112,16 @@ def parse(page: str) -> list:
         parts.clear()
         links = 0
 
-    for token in TOKEN.finditer(page):
+    tokens = list(TOKEN.finditer(page))
+    unread, last = _unread(tokens), -1
+    for k, token in enumerate(tokens):
+        if k <= last:
+            continue
         if token.start() > at:
             parts.append(text := page[at : token.start()])
             links += len(text) * (depth > 0)
-        at = token.end()
+        last = unread.get(k, k)
+        at = tokens[last].end()
         closing, tag, attributes = token.group(2), (token.group(3) or "").lower(), token.group(4) or ""
         if tag == "a":
             depth = 0 if closing else 1

@@ -216,6 +216,16 @@ def test_page_text(spark, tag):
     assert got == want | {8: "", 9: "", 10: "just text < 3", 11: "deep"}
 
 
+def _blocks(node):
+    return [node[1]] if node[0].startswith("#") else [text for child in node[1] for text in _blocks(child)]
+
+
+@pytest.mark.parametrize("icon", ['<svg class="i"/>', "<svg>", "<button>", "<script src='x' />", "<svg><title/><svg>no</svg>no</svg>", "<object><p>no</object>"])
+def test_elements_without_an_end_tag_hide_nothing_else(icon):
+    page = f"<article><p>One</p>{icon}<p>Two</p></article><p>Three</p><svg>no</svg><button>no</button><p>Four<script>no"
+    assert _blocks(page_text.parse(page)) == ["One", "Two", "Three", "Four"]
+
+
 def test_perspectives(spark):
     # A made-up conversation of three parties with a repeated row, and one of a system message only.
     rows = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, None, "Yo"), (1, 1, "ann", "Hi"), (2, 0, "system", "x")]
