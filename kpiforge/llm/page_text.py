@@ -1,15 +1,16 @@
 """Main text of web pages, by wrappers inferred from all pages of a host.
 
-Pages of one host come from a few templates. The template is inferred as a
-union-free regular expression over the page's tags: the pages are aligned one
+Pages of one host come from a few templates. Pages that mark their text by
+different elements (article, main, named ones) count as different templates.
+Each is inferred as a union-free regular expression over the page's tags: the pages are aligned one
 after the other; a part that only some pages have becomes optional, a part that
 follows itself becomes repeated, and text that differs becomes a slot. The
-result, the host's wrapper, says for every slot whether it belongs to the
+result, the template's wrapper, says for every slot whether it belongs to the
 article: by the meaning of the elements around it, and where these say nothing
 by what all pages show there (links, the same words every time).
 
 Wrappers are small. Each task aligns the pages it reads, then the tasks'
-wrappers of a host are aligned with each other, so a host with very many pages
+wrappers of a template are aligned with each other, so a host with very many pages
 never meets in one task.
 """
 
@@ -213,21 +214,46 @@ def expression(wrapper: dict) -> str:
     return inner
 
 
+@lru_cache(10_000)
+def _place(label: str, place: str) -> str | None:
+    """What marks the text in an element, given what marks the element itself. None if it can't hold the article."""
+    label = label.removeprefix("# ")
+    tag, *words = label.split(" ")
+    if _aside(label, place == "article"):
+        return None
+    if tag == "article" or place == "article":
+        return "article"
+    if tag == "main" or "main" in words or place == "main":
+        return "main"
+    return "named" if ARTICLE_NAMES.intersection(words) else place
+
+
+def template_of(page: list) -> str:
+    """The name of a parsed page's template: all that marks text on it."""
+    found = set()
+
+    def walk(node: list, place: str) -> None:
+        inner = _place(node[0], place)
+        if inner is None:
+            return
+        if node[0].startswith("#"):
+            found.add(inner)
+        else:
+            for child in node[1]:
+                walk(child, inner)
+
+    walk(page, "")
+    return " ".join(sorted(found - {""}))
+
+
 def choose_slots(wrapper: dict) -> dict:
     """Set ``keep`` on every text slot that belongs to the article."""
     slots: list[tuple[dict, str]] = []  # with the best that the elements around a slot say of it
 
     def walk(part: dict, place: str) -> None:
-        label = part["label"]
-        tag, *words = label.removeprefix("# ").split(" ")
-        if _aside(label.removeprefix("# "), place == "article"):
+        place = _place(part["label"], place)
+        if place is None:
             return
-        if tag == "article" and place != "article":
-            place = "article"
-        elif (tag == "main" or "main" in words) and place not in ("article", "main"):
-            place = "main"
-        elif ARTICLE_NAMES.intersection(words) and not place:
-            place = "named"
         if "parts" not in part:
             slots.append((part, place))
         for inner in part.get("parts", ()):
@@ -272,33 +298,43 @@ def _host() -> F.Column:
     return F.lower(F.coalesce(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/@?#]*@)?([^/:?#]*)", 1), F.lit("")))
 
 
+def _align_all(a: dict[str, dict], b: dict[str, dict]) -> dict[str, dict]:
+    """Align the wrappers of equal templates."""
+    return a | {name: align(a[name], wrapper) if name in a else wrapper for name, wrapper in b.items()}
+
+
 def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One wrapper for each host that a task reads."""
-    found: dict[str, dict] = {}
+    """The wrappers of each host that a task reads, by template."""
+    found: dict[str, dict[str, dict]] = {}
     for batch in batches:
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html")):
-            own = wrapper_of(parse(page.as_py()))
-            found[host] = align(found[host], own) if host in found else own
+            node = parse(page.as_py())
+            found[host] = _align_all(found.get(host, {}), {template_of(node): wrapper_of(node)})
     yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(map(json.dumps, found.values()), pa.string())], ["host", "wrapper"])
 
 
 def _combine(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    wrapper = choose_slots(reduce(align, map(json.loads, sorted(rows["wrapper"]))))
-    return pd.DataFrame({"host": [key[0]], "wrapper": [json.dumps(wrapper)]})
+    wrappers = reduce(_align_all, map(json.loads, sorted(rows["wrapper"])))
+    return pd.DataFrame({"host": [key[0]], "wrapper": [json.dumps({name: choose_slots(w) for name, w in wrappers.items()})]})
+
+
+def _article(page: str, wrappers: dict[str, dict]) -> str:
+    node = parse(page)
+    return "\n\n".join(extract(node, wrappers[template_of(node)]))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     read = lru_cache(1000)(json.loads)
     for batch in batches:
         texts = [
-            "\n\n".join(extract(parse(page), read(wrapper))) if page and wrapper else ""
+            _article(page, read(wrapper)) if page and wrapper else ""
             for page, wrapper in ((p.as_py(), w) for p, w in zip(batch.column("html"), batch.column("wrapper").to_pylist()))
         ]
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and its ``wrapper`` as JSON, from all pages (``url``, ``html``)."""
+    """``host`` and in ``wrapper`` the wrappers of its templates as JSON, from all pages (``url``, ``html``)."""
     known = pages.select(_host().alias("host"), F.col("html").cast("string").alias("html")).where("html is not null")
     return known.mapInArrow(_infer, _BY_HOST).groupBy("host").applyInPandas(_combine, _BY_HOST)
 

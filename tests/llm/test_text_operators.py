@@ -216,6 +216,14 @@ def test_page_text(spark, tag):
     assert got == want | {8: "", 9: "", 10: "just text < 3", 11: "deep"}
 
 
+def test_page_text_of_a_host_with_several_templates(spark):
+    # Made-up pages without a host in their URL, most of them with an <article>.
+    tags = ["article"] * 6 + ["main", 'div class="post"', "div"] * 3
+    rows = [(i, None, PAGE.format(i=i, tag=tag).replace(f"</{tag}>", f"</{tag.split()[0]}>")) for i, tag in enumerate(tags)]
+    got = {r.page_id: r.text for r in page_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Head {i}\n\nOne & two {i} three\n\nLast {i}" for i in range(len(tags))}
+
+
 def _blocks(node):
     return [node[1]] if node[0].startswith("#") else [text for child in node[1] for text in _blocks(child)]
 
