@@ -19,6 +19,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from itertools import groupby
@@ -56,6 +57,7 @@ ASIDE_NAMES = frozenset(
     " sponsored subscribe subscription toolbar widget hidden contentinfo complementary".split()
 )
 ARTICLE_NAMES = frozenset("article content entry main post story".split())
+#: Containers nested deeper belong to the one at this depth.
 _MOST_DEPTH = 60
 
 
@@ -103,6 +105,9 @@ def parse(page: str) -> list:
     """A page as ``[label, children]``; a child is the same or a block ``[label, text, characters in links]``."""
     root: list = ["", []]
     stack, parts, block = [root], [], "#"
+    # The tags of all open containers, each with the label of blocks in it: below the depth of the stack, that of an aside.
+    opened: list[tuple[str, str]] = [("", "#")]
+    count: Counter[str] = Counter()
     at = links = depth = 0
 
     def end_block() -> None:
@@ -131,19 +136,27 @@ def parse(page: str) -> list:
         elif tag in BLOCKS:
             end_block()
             label = "p" if closing else _label("p", attributes)
-            block = f"# {label}" if _aside(label, False) else "#"
+            block = opened[-1][1]
+            if block == "#" and _aside(label, False):
+                block = f"# {label}"
         elif tag in CONTAINERS:
             end_block()
-            block = "#"
             if not closing:
+                label, inner = _label(tag, attributes), opened[-1][1]
                 if len(stack) < _MOST_DEPTH:
-                    stack[-1][1].append([_label(tag, attributes), []])
+                    stack[-1][1].append([label, []])
                     stack.append(stack[-1][1][-1])
-            else:
-                for k in range(len(stack) - 1, 0, -1):
-                    if stack[k][0].split(" ")[0] == tag:
-                        del stack[k:]
-                        break
+                elif inner == "#" and _aside(label, False):
+                    inner = f"# {label}"
+                opened.append((tag, inner))
+                count[tag] += 1
+            elif count[tag]:
+                ended = ""
+                while ended != tag:
+                    ended = opened.pop()[0]
+                    count[ended] -= 1
+                del stack[len(opened) :]
+            block = opened[-1][1]
     parts.append(page[at:])
     end_block()
     return root

@@ -234,6 +234,13 @@ def test_elements_without_an_end_tag_hide_nothing_else(icon):
     assert _blocks(page_text.parse(page)) == ["One", "Two", "Three", "Four"]
 
 
+def test_page_text_around_deeply_nested_parts():
+    deep = "<div>" * 80 + "<nav><p>Menu</p></nav><p>Deep</p>" + "</div>" * 80
+    page = page_text.parse(f"<article><p>One</p>{deep}<p>Two</p></article><aside>More</aside>")
+    wrapper = page_text.choose_slots(page_text.wrapper_of(page))
+    assert list(page_text.extract(page, wrapper)) == ["One", "Deep", "Two"]
+
+
 def test_perspectives(spark):
     # A made-up conversation of three parties with a repeated row, and one of a system message only.
     rows = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, None, "Yo"), (1, 1, "ann", "Hi"), (2, 0, "system", "x")]
