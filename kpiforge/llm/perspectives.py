@@ -6,7 +6,8 @@ only the assistant's words are to be learned. System messages stay what they are
 and aren't a point of view.
 
 Everything is DataFrame expressions. Long conversations are cut into parts by
-their turn numbers, so that no task holds an unbounded one.
+their turn numbers, so that no task holds an unbounded one. Each part starts with
+the system messages of all earlier ones, and is an example for those who speak in it.
 """
 
 from __future__ import annotations
@@ -33,24 +34,29 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     ``turns`` needs ``conv_id``, ``turn``, ``role`` (the speaker) and ``text``.
     Returns ``conv_id``, ``assistant`` (the participant who speaks as the
     assistant), ``part`` (0 unless turn numbers reach ``PART_TURNS``),
-    ``n_turns``, ``text`` and ``learn``: the half-open character ranges of the
+    ``n_turns`` (messages in the text), ``text`` and ``learn``: the half-open character ranges of the
     assistant's words and end marks within ``text``.
 
     Turns are in order of number, a null one last, ties by speaker and text. A
     null speaker is ``unknown``, a null text is empty, and rows equal in all
-    four columns count once. A conversation of system messages only gives no
+    four columns count once. A part begins with the system messages of earlier
+    parts and gives a row for every participant with a turn in it. A conversation of system messages only gives no
     row; rows with a null ``conv_id`` form one conversation.
     """
     said = turns.select(
         "conv_id", F.col("turn").cast("long").alias("turn"), F.coalesce(F.col("role").cast("string"), F.lit(UNNAMED)).alias("speaker"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+    ).distinct().withColumn("part", F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(0)))
+    voices = said.where(F.col("speaker") != SYSTEM).select(
+        F.col("conv_id").alias("voice_of"), F.col("part").alias("voice_in"), F.col("speaker").alias("assistant")
     ).distinct()
-    line = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "speaker", "text")
-    parts = said.groupBy("conv_id", F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(0)).alias("part")).agg(
-        F.sort_array(F.collect_list(line)).alias("lines")
-    )
-    voices = said.where(F.col("speaker") != SYSTEM).select(F.col("conv_id").alias("voice_of"), F.col("speaker").alias("assistant")).distinct()
-    views = parts.join(voices, F.col("conv_id").eqNullSafe(F.col("voice_of")))
+    rules = said.where(F.col("speaker") == SYSTEM).select(F.col("conv_id").alias("rule_of"), F.col("part").alias("since"), "turn", "speaker", "text")
+    later = voices.select(F.col("voice_of").alias("conv_id"), F.col("voice_in").alias("part")).distinct()
+    carried = later.join(rules, F.col("conv_id").eqNullSafe(F.col("rule_of")) & (F.col("since") < F.col("part")))
+    lines = said.withColumn("here", F.lit(True)).unionByName(carried.select("conv_id", "turn", "speaker", "text", "part", F.lit(False).alias("here")))
+    line = F.struct("here", F.col("turn").isNull().alias("unnumbered"), "turn", "speaker", "text")
+    parts = lines.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(line)).alias("lines"))
+    views = parts.join(voices, F.col("conv_id").eqNullSafe(F.col("voice_of")) & (F.col("part") == F.col("voice_in")))
 
     assistant, end = F.col("assistant"), F.lit("<|im_end|>")
     pieces = F.transform("lines", lambda m: F.struct(

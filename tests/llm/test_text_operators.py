@@ -252,6 +252,19 @@ def test_perspectives(spark):
     assert [got["bob"].text[s.start : s.stop] for s in got["bob"].learn] == ["<|im_end|>"]
 
 
+def test_perspectives_of_a_long_conversation(spark):
+    # A made-up conversation in which bob speaks only at the start and the rules change once.
+    rows = [(None, 0, "system", "Be kind"), (None, 1, "bob", "Hi"), (None, 450, "system", "Be brief")]
+    rows += [(None, k, "ann" if k % 2 else "eve", f"t{k}") for k in range(2, 600) if k != 450]
+    found = perspectives.rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    got = {(r.assistant, r.part): r for r in found}
+    assert set(got) == {("bob", 0), *((name, part) for name in ("ann", "eve") for part in range(3))} and len(found) == len(got)
+    for (_, part), r in got.items():
+        assert r.text.startswith("<|im_start|>system\nBe kind<|im_end|>\n") and r.text.count("Be kind") == 1
+        assert r.text.count("Be brief") == (part == 2) and r.n_turns == 200 + (part > 0)
+    assert got["ann", 1].text.split("\n")[3] == "t200<|im_end|>" and len(got["ann", 1].learn) == 100
+
+
 def test_empty_tables(spark):
     none = _docs(spark, ["x"]).where("false")
     benchmark = none.select(F.col("doc_id").alias("item_id"), "text")
