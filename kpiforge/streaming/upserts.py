@@ -10,7 +10,7 @@ batch plus the touched months' compact state.
 
 Layout under the table's folder:
 
-* ``state/v=<batch>/month=<yyyymm>/``: the rows of one month as of a batch;
+* ``state/v=<batch>/month=<yyyymm>/``: the rows of one month as of a batch, 0 for rows without a date;
 * ``versions/batch_id=<batch>/``: the months that batch rewrote;
 * ``applied/batch_id=<batch>/``: the record that the batch is complete.
 
@@ -58,7 +58,8 @@ class KeyedSums:
         return df.select(*self.keys, *[F.col(c).cast(types[c]) if c in types else F.col(c) for c in self._measures])
 
     def _with_month(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("month", (F.year(self.month) * 100 + F.month(self.month)).cast("int"))
+        """Add the partition; rows without a date are in month 0, since joins don't match null."""
+        return df.withColumn("month", F.coalesce(F.year(self.month) * 100 + F.month(self.month), F.lit(0)).cast("int"))
 
     def _partials(self, batch: DataFrame) -> DataFrame:
         aggs = [F.sum(expr).alias(name) for name, expr in self.sums.items()]

@@ -105,6 +105,17 @@ def test_monthly_revenue_merge_handles_late_payments(spark):
     assert {(r.payment_month, r.user_id, r.game_name): r.total_revenue for r in full} == {k: v[0] for k, v in got.items()}
 
 
+def test_merges_keep_rows_without_a_date(spark):
+    # made-up payments
+    pays = spark.createDataFrame([(1, "g", None, Decimal("1.50")), (1, "g", dt.date(2023, 1, 5), Decimal("2.00"))],
+                                 "user_id bigint, game_name string, payment_date date, revenue_amount_usd decimal(18,2)")
+    table = upserts.monthly_revenue_table(tempfile.mkdtemp(prefix="upsert-test-"))
+    upserts.merge_payment_batch(spark, table, pays, 0)
+    upserts.merge_payment_batch(spark, table, pays, 1)
+    got = {r.payment_month: (r.total_revenue, r.payment_count) for r in upserts.current_monthly_revenue(spark, table).collect()}
+    assert got == {None: (Decimal("3.00"), 2), dt.date(2023, 1, 1): (Decimal("4.00"), 2)}
+
+
 def test_merged_tables_keep_their_declared_types(spark):
     d = dt.date
     pays = spark.createDataFrame([(1, "g", d(2023, 1, 5), Decimal("1.50"))],
