@@ -6,7 +6,7 @@ up to ``u`` shingles, a document is looked at through overlapping windows of
 ``2 u`` shingles, so that an item fills a fair part of the window it lies in. A
 window that shares one of the item's minimum hashes makes the document a
 candidate, and the exact share of the item's shingles that the whole document
-holds decides.
+holds decides. Items of a few shingles are looked up by each of them instead.
 
 Benchmarks are small next to a corpus: the items travel to the documents, block
 by block, and no document is shuffled.
@@ -27,6 +27,8 @@ from kpiforge.sources.tables import read_table, table_path
 
 #: With an item's share of its window at 1/5 or more, the chance to miss it is below 1e-6.
 HASHES = 64
+#: Items of up to so many shingles would fill too little of the smallest window: each of their shingles makes a candidate.
+FEW = 3
 #: So many items are searched for in one pass over the documents.
 ITEMS_PER_PASS = 20_000
 _FILTER_BITS = 22
@@ -56,31 +58,40 @@ class Items:
             if len(shingles):
                 self.ids.append(name)
                 self.sets.append(np.unique(shingles))
-        exponents = [max(3, int(np.ceil(np.log2(len(s))))) for s in self.sets]
-        self.sizes = sorted(set(exponents))
+        exponents = [max(3, int(np.ceil(np.log2(len(s))))) if len(s) > FEW else 0 for s in self.sets]
+        self.sizes = sorted({*exponents} - {0})
+        # The shingles of the shortest items in order, and whose they are.
+        short = [i for i, e in enumerate(exponents) if not e]
+        values = np.concatenate([np.empty(0, np.uint64), *(self.sets[i] for i in short)])
+        order = np.argsort(values)
+        self.short = values[order], np.repeat(np.array(short, int), [len(self.sets[i]) for i in short])[order]
         # For every size class and hash function: the items' minimum hashes in order, and whose they are.
         self.minima = {}
-        telling = [np.empty(0, np.uint64)]
+        telling = [values]
         for exponent in self.sizes:
             own = [i for i, e in enumerate(exponents) if e == exponent]
             for k, seed in enumerate(_SEEDS):
                 hashed = [_hashed(self.sets[i], seed) for i in own]
-                values = np.array([h.min() for h in hashed])
+                minima = np.array([h.min() for h in hashed])
                 telling.append(np.array([self.sets[i][h.argmin()] for i, h in zip(own, hashed)]))
-                order = np.argsort(values)
-                self.minima[exponent, k] = values[order], np.array(own)[order]
-        # A document without any of the items' minimum shingles can't share a minimum hash.
+                order = np.argsort(minima)
+                self.minima[exponent, k] = minima[order], np.array(own)[order]
+        # A document without any of these shingles can't have a candidate.
         self.telling = np.unique(np.concatenate(telling))
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.telling >> np.uint64(64 - _FILTER_BITS)] = True
 
     def candidates(self, shingles: np.ndarray) -> set[int]:
-        """Items that share a minimum hash with a window of a document's shingles."""
+        """Items that share a minimum hash with a window of a document's shingles, and short ones that share a shingle."""
         found: set[int] = set()
         possible = shingles[self.filter[shingles >> np.uint64(64 - _FILTER_BITS)]]
         if not len(possible) or not (self.telling[np.searchsorted(self.telling, possible) % len(self.telling)] == possible).any():
             return found
-        for k, seed in enumerate(_SEEDS):
+        values, owners = self.short
+        low, high = (np.searchsorted(values, np.unique(possible), side=side) for side in ("left", "right"))
+        for a, b in zip(low[low < high], high[low < high]):
+            found.update(owners[a:b].tolist())
+        for k, seed in enumerate(_SEEDS if self.sizes else ()):
             blocks, width = np.minimum.reduceat(_hashed(shingles, seed), np.arange(0, len(shingles), 1 << self.sizes[0])), self.sizes[0]
             for exponent in self.sizes:
                 for _ in range(exponent - width):

@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -181,6 +182,17 @@ def test_benchmark_items_in_long_documents(spark):
     assert sorted(r.doc_id for r in clean.collect()) == [6, 7, 8]
 
 
+def test_short_benchmark_items_are_never_missed():
+    rng = np.random.default_rng(9)
+    texts = [" ".join(f"i{k}w{n}" for n in range(5 + k % 3)) for k in range(2000)]
+    for more in ([], ["a b c d e f g h i j k l m n"]):
+        items = decontamination.Items(list(range(2000 + len(more))), pa.array(texts + more), 5)
+        for k in range(2000):
+            noise = rng.integers(0, 2**63, 100).astype(np.uint64)
+            document = np.concatenate([noise[:43], items.sets[k], noise[43:]])
+            assert [*items.inside(document, 0.8)] == [(k, 1 + k % 3, 1 + k % 3)]
+
+
 def test_toxicity_learns_pairs_and_ranks_held_out_texts(spark):
     rng = random.Random(8)
     # Made-up rule: only an insult together with a group is toxic.
