@@ -6,6 +6,8 @@ code generation with no Python in the executor's hot path.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,12 +70,17 @@ UKRAINIAN_LETTERS_TO = "abvhgdeyziiiklmnoprstufABVHGDEYZIIIKLMNOPRSTUF"
 UKRAINIAN_DROPPED = "ьЬ'’ʼ"
 
 
-def romanize_ukrainian(text: Column) -> Column:
+def romanize_ukrainian(text: Column, mapping: Mapping[str, str] | None = None) -> Column:
     """Rewrite Ukrainian Cyrillic letters in Latin letters.
 
-    Any other character, other Cyrillic letters included, is kept.
+    Any other character, other Cyrillic letters included, is kept. ``mapping`` replaces
+    the national table by another one, from single characters to texts of any length.
     """
     out = text
+    if mapping is not None:
+        # One pass over the characters, so that what a letter becomes is not rewritten again.
+        table = F.create_map(*[F.lit(part) for pair in mapping.items() for part in pair])
+        return F.array_join(F.transform(F.split(text, ""), lambda c: F.coalesce(table[c], c)), "") if mapping else out
     for cyr, lat in UKRAINIAN_DIGRAPHS:
         out = F.replace(out, F.lit(cyr), F.lit(lat))
     return F.translate(out, UKRAINIAN_LETTERS_FROM + UKRAINIAN_DROPPED, UKRAINIAN_LETTERS_TO)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from kpiforge.functions.dates import month_start
 from kpiforge.functions.ratios import ad_kpis, percent_change, ratio_double, sql_rounded_ratio
 from kpiforge.functions.text import decode_label, romanize_ukrainian, utm_campaign_label
+from kpiforge.operators.resampling import ratio_intervals
 from kpiforge.sources.sinks import new_run_dir, publish, write_report
 from kpiforge.sources.tables import read_table
 
@@ -302,6 +303,13 @@ def label_romanize(fb_ads: DataFrame, google_ads: DataFrame) -> DataFrame:
     return decoded.select("decoded", romanize_ukrainian(F.col("decoded")).alias("romanized"))
 
 
+def monthly_bootstrap_intervals(rows: DataFrame, row_id: list[str]) -> DataFrame:
+    """Monthly mean spend and ROMI per channel with 95% bootstrap intervals; ``row_id`` tells all rows apart."""
+    dated = zero_fill(rows, ["spend", "value"]).withColumn("ad_month", month_start(F.col("ad_date")))
+    spend, value = F.col("spend"), F.col("value")
+    return ratio_intervals(dated, ["ad_month", "source"], row_id, {"mean_spend": (spend, F.lit(1)), "romi": (100 * (value - spend), spend)})
+
+
 # Jobs over a folder of tables -------------------------------------------------
 
 
@@ -344,8 +352,18 @@ def ads_campaign_name_spellings(spark: SparkSession, tables_dir: str) -> DataFra
 def ads_facts_publish(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Publish the unified facts by month at ``target`` (a new folder if none is given) and report what lies there."""
     facts = unified_daily_facts(*_channels(spark, tables_dir)).withColumn("ad_month", month_start(F.col("ad_date")))
-    by_month = facts.repartition("ad_month", F.pmod(F.xxhash64("ad_date", "source"), F.lit(4)))  # a few files a month
-    return published_months(publish(by_month, target or new_run_dir(spark, "ads-facts"), ["ad_month"]))
+    by_month = facts.hint("rebalance", F.col("ad_month"))  # a month's files have the size that Spark aims at
+    return published_months(publish(by_month, target or new_run_dir(spark, "ads-facts"), "ad_month"))
+
+
+def ads_monthly_bootstrap_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly mean spend and ROMI per channel with bootstrap intervals; a row's place in its file tells it from equal ones."""
+    place = ["file_name", "row_index"]
+    channels = [
+        read_table(spark, tables_dir, table).select("ad_date", "spend", "value", F.lit(source).alias("source"), *[f"_metadata.{c}" for c in place])
+        for table, source in (("fb_ads_daily", SOCIAL), ("google_ads_daily", SEARCH))
+    ]
+    return monthly_bootstrap_intervals(union_channels(*channels), place)
 
 
 def ads_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.functions.dates import calendar_columns, iso_week, parse_date
+from kpiforge.functions.dates import calendar_columns, iso_week, month_start, parse_date
 from kpiforge.operators.profiling import zero_and_null_counts
 from kpiforge.operators.quantiles import approx_quantiles
+from kpiforge.operators.sketches import period_sketches, span_quantiles
 from kpiforge.operators.stats import auto_bin_histogram, box_outliers, box_stats, correlation_matrix, linear_fit, linear_fit_band, rolling_mean
+from kpiforge.sources.sinks import write_report
 from kpiforge.sources.tables import read_table
 
 MEASURES = ["total_spend", "total_impressions", "total_clicks", "total_value", "cpc", "cpm", "ctr", "romi"]
@@ -64,6 +66,19 @@ def romi_quartiles_approx(days: DataFrame, accuracy: int = 10000) -> DataFrame:
     return q.select("campaign_name", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
 
 
+def monthly_romi_sketches(daily: DataFrame) -> DataFrame:
+    """A summary of the ROMI of each month's days with spend, all campaigns together."""
+    return period_sketches(spending_days(daily, year=None).withColumn("month", month_start(F.col("date"))), "month", "romi")
+
+
+def romi_span_quartiles(sketches: DataFrame) -> DataFrame:
+    """ROMI quartiles of every span of months, from the monthly summaries alone."""
+    q = span_quantiles(sketches, [0.25, 0.5, 0.75])
+    return q.select(
+        F.col("first").alias("first_month"), F.col("last").alias("last_month"), "n",
+        *[F.col("quantiles")[i].alias(name) for i, name in enumerate(["q1", "median", "q3"])])
+
+
 def with_calendar(daily: DataFrame) -> DataFrame:
     """Every row with its parsed date and calendar columns (all NULL for invalid text)."""
     day = parse_date(F.col("ad_date"))
@@ -129,6 +144,11 @@ def campaign_romi_quartiles_approx(spark: SparkSession, tables_dir: str) -> Data
     return romi_quartiles_approx(spending_days(_daily(spark, tables_dir), year=None))
 
 
+def campaign_romi_span_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a ROMI summary per month and answer all spans of months from what is stored."""
+    return romi_span_quartiles(write_report(spark, monthly_romi_sketches(_daily(spark, tables_dir)), "campaign_romi_sketches"))
+
+
 def campaign_zero_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zero_and_null_counts(_daily(spark, tables_dir), MEASURES)
 

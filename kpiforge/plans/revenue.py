@@ -67,8 +67,13 @@ def classify_movements(monthly: DataFrame) -> DataFrame:
 
 def revenue_movements_report(payments: DataFrame, users: DataFrame) -> DataFrame:
     """Classified monthly revenue with the user's language, device flag and age."""
+    return with_profiles(classify_movements(monthly_revenue(payments)), users)
+
+
+def with_profiles(movements: DataFrame, users: DataFrame) -> DataFrame:
+    """Attach language, device flag and age; all NULL for users without a profile."""
     profiles = users.select("user_id", "language", "has_older_device_model", "age")
-    return classify_movements(monthly_revenue(payments)).join(profiles, "user_id", "left").select(
+    return movements.join(profiles, "user_id", "left").select(
         "payment_month", "user_id", "game_name", "total_revenue", "first_payment_month", "new_mrr",
         "expansion_revenue", "contraction_revenue", "churned_revenue", "churn_users", "churn_month",
         "previous_calendar_month", "previous_paid_month", "next_paid_month",

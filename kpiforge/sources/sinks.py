@@ -12,10 +12,10 @@ another one wrote and a lost executor loses nothing.
 
 from __future__ import annotations
 
-import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -75,23 +75,34 @@ def write_report(spark: SparkSession, df: DataFrame, label: str, fmt: str = "par
     return write_table(df, new_run_dir(spark, label), fmt=fmt)
 
 
-def publish(df: DataFrame, target: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Publish ``df`` at ``target``, a folder that the caller chooses, and return the published copy.
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # anything else isn't an absent table
+            raise
+        return None
 
-    Each call writes a complete copy of its own and then adds a line to the
-    target's log, which makes it the current one. Readers using
-    :func:`read_published` thus see the earlier copy or the new one, never a
-    mixture, and a stopped call changes nothing for them. Nothing is deleted:
-    the owner of ``target`` may remove copies that the log no longer ends with.
-    """
-    copy = uuid.uuid4().hex
-    write_table(df, f"{target}/copies/{copy}", partition_by=partition_by)
-    entry = df.sparkSession.range(1).selectExpr(f"'{copy}' as copy", f"{time.time_ns()} as published_ns")
-    entry.write.mode("append").parquet(f"{target}/log")
-    return read_published(df.sparkSession, target)
 
+def publish(df: DataFrame, target: str, by: str) -> DataFrame:
+    """Replace the table at ``target``, a folder that the caller chooses, by ``df`` and return it as read from there.
 
-def read_published(spark: SparkSession, target: str) -> DataFrame:
-    """The copy that :func:`publish` put at ``target`` last."""
-    newest = spark.read.parquet(f"{target}/log").agg(F.max_by("copy", F.struct("published_ns", "copy"))).first()[0]
-    return spark.read.parquet(f"{target}/copies/{newest}")
+    The table is divided by the date column ``by``, and any tool that reads Parquet
+    sees its current rows. Only the table's own partitions are overwritten: Spark
+    swaps each one for the new rows when all are written, and those of dates that ``df``
+    no longer has become empty. A stopped call is mended by calling it again. ``df``
+    must not read from ``target``.
+    """
+    spark = df.sparkSession
+    table = read_if_present(spark, target)
+    earlier = [] if table is None else [row[0] for row in table.select(by).distinct().collect()]
+    written = Observation()
+    counts = [F.count_if(F.col(by).eqNullSafe(F.lit(value))).alias(f"n{i}") for i, value in enumerate(earlier)]
+    df.observe(written, F.count(F.lit(1)).alias("n"), *counts).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy(by).parquet(target)
+    for i, value in enumerate(earlier):
+        if not written.get[f"n{i}"]:
+            folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+            spark.createDataFrame([], df.drop(by).schema).write.mode("overwrite").parquet(f"{target}/{by}={folder}")
+    return spark.read.schema(df.schema).parquet(target)

@@ -8,11 +8,12 @@ import statistics
 from collections import Counter, defaultdict
 from decimal import Decimal
 
+import duckdb
 import pytest
 
 from kpiforge.plans import ads, revenue, survey
 from kpiforge.sources.csv import read_csv, write_csv
-from kpiforge.sources.sinks import publish, read_published
+from kpiforge.sources.sinks import publish
 from kpiforge.sources.tables import SCHEMAS, read_table
 
 
@@ -38,9 +39,18 @@ def test_publishing_again_replaces_the_copy(spark, odd, tmp_path):
     again = sorted(map(tuple, ads.ads_facts_publish(spark, odd, target).collect()), key=str)
     facts = ads.ads_unified_daily_facts(spark, odd)
     assert first == again
-    assert sum(r[2] for r in first) == facts.count() == read_published(spark, target).count()
-    publish(spark.range(3), target)
-    assert [r[0] for r in read_published(spark, target).orderBy("id").collect()] == [0, 1, 2]
+    assert sum(r[2] for r in first) == facts.count() == spark.read.parquet(target).count()
+    assert duckdb.sql(f"SELECT count(*) FROM read_parquet('{target}/*/*.parquet', hive_partitioning=true)").fetchall()[0][0] == facts.count()
+
+
+def test_published_table_has_only_the_current_months(spark, tmp_path):
+    target = str(tmp_path / "table")
+    months = [dt.date(2023, 1, 1), dt.date(2023, 2, 1), dt.date(2023, 3, 1), None]
+    for turn, present in enumerate([months, months[1:3], [], months[:1], [None], months]):
+        rows = [(turn * 10 + i, f"ü{i}", month) for i, month in enumerate(present * 2)]
+        published = publish(spark.createDataFrame(rows, "id long, name string, month date"), target, "month")
+        assert sorted(map(tuple, published.collect())) == rows
+        assert {r.id for r in spark.read.parquet(target).collect()} == {r[0] for r in rows}
 
 
 def _months(first, last):
