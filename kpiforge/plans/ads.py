@@ -231,6 +231,24 @@ def campaign_kpis(facts: DataFrame) -> DataFrame:
     )
 
 
+def adset_word_kpis(fb_ads: DataFrame, fb_adset: DataFrame, google_ads: DataFrame) -> DataFrame:
+    """Spend and return per word in ad set names, both channels together.
+
+    Words are what stands between blanks, ``|`` and ``_``, in lower case. A row counts once
+    for each different word of its name, and under NULL without any. Rows are summed
+    per ad set before names are cut into words.
+    """
+    measures = ["spend", "impressions", "clicks", "value"]
+    sums = [F.count(F.lit(1)).alias("fact_rows"), *[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in measures]]
+    social = fb_ads.groupBy("adset_id").agg(*sums).join(fb_adset, "adset_id", "left").select("adset_name", "fact_rows", *measures)
+    named = social.unionByName(google_ads.groupBy("adset_name").agg(*sums))
+    words = F.filter(F.array_distinct(F.split(F.lower("adset_name"), "[ |_]+")), lambda word: word != "")
+    per_word = named.select(F.explode_outer(words).alias("word"), "fact_rows", *measures).groupBy("word").agg(
+        F.sum("fact_rows").alias("fact_rows"), *[F.sum(m).alias(f"t_{m}") for m in measures])
+    kpis = ad_kpis(*[F.col(f"t_{m}") for m in ("clicks", "impressions", "spend", "value")], {"ctr": 2, "cpc": 2, "cpm": 2, "romi": 0})
+    return per_word.select("word", "fact_rows", *[f"t_{m}" for m in measures], kpis["ctr"].alias("ctr"), kpis["romi"].alias("romi"))
+
+
 def row_digest(df: DataFrame) -> Column:
     """SHA-256 of a row's JSON form: equal rows (NULL equal to NULL) give equal digests.
 
@@ -399,6 +417,11 @@ def ads_campaign_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return campaign_kpis(unified_daily_facts(*_channels(spark, tables_dir)))
 
 
+def ads_adset_word_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fb, _, google = _channels(spark, tables_dir)
+    return adset_word_kpis(fb, read_table(spark, tables_dir, "fb_adset"), google)
+
+
 def ads_repeated_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     fb, _, google = _channels(spark, tables_dir)
     return repeated_rows(fb, SOCIAL).unionByName(repeated_rows(google, SEARCH))
@@ -482,6 +505,21 @@ FROM (SELECT CAST(date_trunc('month', ad_date) AS DATE) AS ad_month, source, {_S
       FROM ({_SQL_FILLED}) GROUP BY ALL)
 """
 
+ADS_ADSET_WORD_KPIS_SQL = f"""
+WITH facts AS (
+    SELECT adset_name, spend, impressions, clicks, value FROM fb_ads_daily LEFT JOIN fb_adset USING (adset_id)
+    UNION ALL SELECT adset_name, spend, impressions, clicks, value FROM google_ads_daily
+), named AS (
+    SELECT *, list_filter(list_distinct(regexp_split_to_array(lower(adset_name), '[ |_]+')), lambda w: w <> '') AS words FROM facts
+), worded AS (
+    SELECT * EXCLUDE (words), unnest(CASE WHEN len(words) > 0 THEN words ELSE [NULL] END) AS word FROM named
+)
+SELECT word, fact_rows, t_spend, t_impressions, t_clicks, t_value,
+    {sql_rounded_ratio("100 * t_clicks", "t_impressions", 2)} AS ctr, {sql_rounded_ratio("100 * (t_value - t_spend)", "t_spend", 0)} AS romi
+FROM (SELECT word, count(*) AS fact_rows, CAST(coalesce(sum(spend), 0) AS BIGINT) AS t_spend, CAST(coalesce(sum(impressions), 0) AS BIGINT) AS t_impressions,
+        CAST(coalesce(sum(clicks), 0) AS BIGINT) AS t_clicks, CAST(coalesce(sum(value), 0) AS BIGINT) AS t_value FROM worded GROUP BY word)
+"""
+
 ADS_CAMPAIGN_KPIS_SQL = f"""
 SELECT source, campaign_name, t_spend, t_impressions, t_clicks, t_value, t_leads, {_sql_kpis(TREND_SCALES)}
 FROM (SELECT source, campaign_name, {_SQL_SUMS}, CAST(sum(leads) AS BIGINT) AS t_leads

@@ -39,6 +39,14 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI; one without a scheme lies on the cluster's default file system."""
+    context = spark.sparkContext
+    place = context._jvm.org.apache.hadoop.fs.Path(path)
+    address = place.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(place).toString()
+    return address.replace("file:/", "file:///", 1) if address.startswith("file:/") and not address.startswith("file://") else address
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never-used folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/kpiforge/{label}/{uuid.uuid4().hex}"
@@ -75,6 +83,31 @@ def write_report(spark: SparkSession, df: DataFrame, label: str, fmt: str = "par
     return write_table(df, new_run_dir(spark, label), fmt=fmt)
 
 
+class ScratchTables:
+    """Tables that a step writes for itself, removed when the step is done.
+
+    Used in a ``with`` statement. What is read from these tables must be written
+    elsewhere before the statement ends.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark, self.made = spark, []
+
+    def __enter__(self) -> ScratchTables:
+        return self
+
+    def write(self, df: DataFrame, label: str) -> DataFrame:
+        """Write ``df`` to a new folder and return the written table."""
+        self.made.append(new_run_dir(self.spark, label))
+        return write_table(df, self.made[-1])
+
+    def __exit__(self, *_: object) -> None:
+        context = self.spark.sparkContext
+        for folder in self.made:
+            path = context._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if there is none yet."""
     try:

@@ -30,6 +30,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("ad_date", _DATE), ("campaign_id", _L), ("adset_id", _L), ("url_parameters", _S), *_MEASURES
     ),
     "fb_campaign": _schema(("campaign_id", _L), ("campaign_name", _S)),
+    "fb_adset": _schema(("adset_id", _L), ("adset_name", _S)),
     # Daily results of search ad groups, carrying their own names.
     "google_ads_daily": _schema(
         ("ad_date", _DATE), ("campaign_name", _S), ("adset_name", _S), ("url_parameters", _S), *_MEASURES

@@ -16,6 +16,7 @@ CASES = [
     (ads.ads_daily_utm_kpis, ads.ADS_DAILY_UTM_KPIS_SQL),
     (ads.ads_monthly_source_kpis, ads.ADS_MONTHLY_SOURCE_KPIS_SQL),
     (ads.ads_campaign_kpis, ads.ADS_CAMPAIGN_KPIS_SQL),
+    (ads.ads_adset_word_kpis, ads.ADS_ADSET_WORD_KPIS_SQL),
     (ads.ads_repeated_fact_rows, ads.ADS_REPEATED_FACT_ROWS_SQL),
     (ads.ads_unmatched_dimensions, ads.ADS_UNMATCHED_DIMENSIONS_SQL),
     (ads.ads_utm_extract, ads.ADS_UTM_EXTRACT_SQL),
