@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.llm.graphs import connected_components
 from kpiforge.llm.text_hashing import mix, shingle_hashes, text_slices, word_hashes
-from kpiforge.sources.sinks import write_report
+from kpiforge.sources.sinks import ScratchTables, write_report
 from kpiforge.sources.tables import read_table
 
 #: A shingle is frequent when it makes up this share of all shingles, so there are at most 1 / share of them.
@@ -314,16 +314,17 @@ def one_of_each(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataFrame
 
 def _verified(spark: SparkSession, texts: DataFrame, names: DataFrame, pairs: DataFrame, ngram: int, percent: int) -> DataFrame:
     """The pairs of classes whose texts are similar enough, checked on whole shingle sets."""
-    pairs = write_report(spark, pairs, "candidate-pairs")
-    wanted = pairs.select(F.col("a").alias("class_id")).union(pairs.select("b")).distinct()
-    wanted = write_report(spark, names.join(wanted, "class_id", "left_semi").select("doc_id", "class_id", "n"), "candidate-documents")
-    found = _likely(texts, wanted).join(wanted, "doc_id")
-    # A doc_id may name several texts: take the one that belongs to the class.
-    found = write_report(spark, found.mapInArrow(_own_text(ngram), "class_id long, text string"), "candidate-texts").dropDuplicates(["class_id"])
-    a = found.select(F.col("class_id").alias("a"), F.col("text").alias("text_a"))
-    b = found.select(F.col("class_id").alias("b"), F.col("text").alias("text_b"))
-    checked = pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(_similar(ngram, percent), "a long, b long")
-    return write_report(spark, checked, "verified-pairs")
+    with ScratchTables(spark) as scratch:
+        pairs = scratch.write(pairs, "candidate-pairs")
+        wanted = pairs.select(F.col("a").alias("class_id")).union(pairs.select("b")).distinct()
+        wanted = scratch.write(names.join(wanted, "class_id", "left_semi").select("doc_id", "class_id", "n"), "candidate-documents")
+        found = _likely(texts, wanted).join(wanted, "doc_id")
+        # A doc_id may name several texts: take the one that belongs to the class.
+        found = scratch.write(found.mapInArrow(_own_text(ngram), "class_id long, text string"), "candidate-texts").dropDuplicates(["class_id"])
+        a = found.select(F.col("class_id").alias("a"), F.col("text").alias("text_a"))
+        b = found.select(F.col("class_id").alias("b"), F.col("text").alias("text_b"))
+        checked = pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(_similar(ngram, percent), "a long, b long")
+        return write_report(spark, checked, "verified-pairs")
 
 
 def _likely(texts: DataFrame, wanted: DataFrame) -> DataFrame:
