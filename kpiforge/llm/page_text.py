@@ -57,20 +57,24 @@ ASIDE_NAMES = frozenset(
     " sponsored subscribe subscription toolbar widget hidden contentinfo complementary".split()
 )
 ARTICLE_NAMES = frozenset("article content entry main post story".split())
+#: Class names such as no-sidebar, has-header-image, comments-open or ad-free say how a page is set up, not what an element holds.
+SETTING = re.compile(r"(?:no|non|not|has|with|without)[-_]|.*[-_](?:free|open|closed|enabled|disabled|on|off)$", re.I)
 #: Containers nested deeper belong to the one at this depth.
-_MOST_DEPTH = 60
+_MOST_DEPTH = 200
 
 
 def _label(tag: str, attributes: str) -> str:
-    """An element's tag and the words of its class, id and role, without numbers."""
-    if not attributes.strip():
+    """An element's tag and the words of its class, id and role, without numbers. Those of the whole page say nothing."""
+    if not attributes.strip() or tag in ("html", "body"):
         return tag
     words = set()
     for name, value in ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
             value = re.sub(r"([a-z])([A-Z])", r"\1-\2", value)
-            words.update(re.findall(r"[a-z]+", value.lower()))
+            for part in value.strip("\"'").split():
+                if not SETTING.match(part):
+                    words.update(re.findall(r"[a-z]+", part.lower()))
         elif name == "hidden" or (name == "aria-hidden" and "true" in value) or re.search(r"display\s*:\s*none", value):
             words.add("hidden")
     return " ".join([tag, *sorted(words)])
@@ -143,6 +147,10 @@ def parse(page: str) -> list:
             end_block()
             if not closing:
                 label, inner = _label(tag, attributes), opened[-1][1]
+                if tag == "main":  # whatever it lies in isn't beside it
+                    for around in stack[1:]:
+                        name, *words = around[0].split(" ")
+                        around[0] = " ".join([name, *(word for word in words if word == "hidden" or word not in ASIDE_NAMES)])
                 if len(stack) < _MOST_DEPTH:
                     stack[-1][1].append([label, []])
                     stack.append(stack[-1][1][-1])
@@ -196,8 +204,20 @@ def align(a: dict, b: dict) -> dict:
 
 def _matches(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     """Positions of a longest common subsequence."""
-    if a == b:
-        return [(i, i) for i in range(len(a))]
+    start, end = 0, 0
+    while start < min(len(a), len(b)) and a[start] == b[start]:
+        start += 1
+    while end < min(len(a), len(b)) - start and a[-1 - end] == b[-1 - end]:
+        end += 1
+    inner = _differing_matches(a[start : len(a) - end], b[start : len(b) - end])
+    return [
+        *((i, i) for i in range(start)), *((start + i, start + j) for i, j in inner),
+        *((len(a) - i, len(b) - i) for i in range(end, 0, -1)),
+    ]
+
+
+def _differing_matches(a: list[str], b: list[str]) -> list[tuple[int, int]]:
+    """The same for lists that start and end differently."""
     longest = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i in range(len(a) - 1, -1, -1):
         for j in range(len(b) - 1, -1, -1):
