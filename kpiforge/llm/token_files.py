@@ -33,7 +33,7 @@ from tokenizers import Tokenizer
 
 from kpiforge.llm.pieces import byte_characters, character_classes, default_tokenizer, piece_hashes, special_texts, split
 from kpiforge.llm.text_hashing import text_slices
-from kpiforge.sources.sinks import new_run_dir, write_table
+from kpiforge.sources.sinks import full_address, new_run_dir, write_table
 from kpiforge.sources.tables import read_table
 
 #: Sequences in one batch of a file.
@@ -143,11 +143,16 @@ class _Sequences:
         self.writer.close()
 
 
+def _store(folder: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for an address, and the path there. Arrow has one name for what Spark calls s3a."""
+    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+
+
 def _write(shared, folder: str, length: int, end_id: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, sequences, sink = None, None, None
         part = TaskContext.get().partitionId()
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = _store(folder)
         path = f"{base}/{part:06d}-{uuid.uuid4().hex}.arrow"
         for batch in batches:
             if encoder is None:
@@ -172,13 +177,13 @@ def _write(shared, folder: str, length: int, end_id: int) -> Callable:
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, length: int = 2048, end_id: int = 2) -> DataFrame:
     """Encode whole texts and write them below ``folder`` in ascending ``doc_id`` order.
 
-    ``folder`` is a URI (or an absolute path) that all executors share. Every
+    ``folder`` is a place that all executors share; without a scheme it lies on the cluster's default file system. Every
     document is followed by ``end_id``; a null text counts as empty. Rows that
     repeat a ``doc_id`` are all written, next to each other; a null ``doc_id``
     comes first. Returns the manifest: one row per file with ``part`` (the
     files' order), ``file``, ``n_sequences`` and ``n_tokens``.
     """
-    folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+    folder = full_address(docs.sparkSession, folder)
     tokenizer = Tokenizer.from_file(tokenizer_file)
     kind = "uint16" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "uint32"
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer.to_str(), character_classes(tokenizer), kind))
@@ -190,7 +195,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, length:
 
 def _read(folder: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = _store(folder)
         for rows in batches:
             for name, start in zip(rows.column("file").to_pylist(), rows.column("start").to_pylist()):
                 path = f"{base}/{name}"
@@ -222,7 +227,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The checksum is the CRC-32 of the ids as little-endian 32-bit integers.
     """
-    folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+    folder = full_address(spark, folder)
     manifest = spark.read.schema("part long, file string, n_sequences long, n_tokens long").parquet(f"{folder}/manifest")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     files = manifest.select("file", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
