@@ -96,3 +96,11 @@ def test_positions_are_a_permutation(spark):
     assert sorted(r.pos for r in got) == list(range(1, 5001))
     ordered = sorted(got, key=lambda r: r.pos)
     assert [(r.k, r.id) for r in ordered] == sorted((r.k, r.id) for r in got)
+
+
+def test_romanization_with_another_mapping(spark):
+    rows = [("Щука і жаба",), ("ґ😀x",), ("",), (None,)]
+    text = spark.createDataFrame(rows, "t string").coalesce(1)
+    letters = {"щ": "šč", "Щ": "Šč", "у": "u", "ж": "ž", "ž": "never", "і": "i", "а": "a", "б": "b", "к": "k", "😀": ""}
+    assert [r[0] for r in text.select(romanize_ukrainian(F.col("t"), letters)).collect()] == ["Ščuka i žaba", "ґx", "", None]
+    assert text.select(romanize_ukrainian(F.col("t"), {})).first()[0] == rows[0][0]
