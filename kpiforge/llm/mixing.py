@@ -6,8 +6,13 @@ target, the least surprising ones (by entropy, starting from one copy each)
 have odds that grow exponentially with the document's size:
 ``rate / (MOST_COPIES - rate) = exp(tilt * size)``. The tilts are the minimum of
 a convex function, found by Newton steps whose sums Spark takes over all
-documents. Rates are then rounded to whole copies so that the rounding errors
-cancel out within small blocks of documents.
+documents.
+
+Every document is rounded where it stands: up if a hash of it lies below the
+fraction of its rate, shifted by a correction for its source and size. The
+corrections come from one aggregate and pass the words that large documents miss
+on to smaller ones. Texts are never shuffled; what reaches the driver is one row
+per source.
 """
 
 from __future__ import annotations
@@ -17,15 +22,17 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.sources.sinks import write_report
 from kpiforge.sources.tables import read_table
 
 MOST_COPIES = 2
-#: Documents are rounded together in blocks of about so many.
-BLOCK_ROWS = 4096
+#: Corrections of the rounding are multiples of one part in so many.
+STEPS = 1024
+#: Tilts of up to so many sources are broadcast; more are joined by a shuffle.
+MOST_BROADCAST = 100_000
 #: The rates' sum may miss a source's target by this share of it.
 TOLERANCE = 1e-7
 _MOST_STEPS = 80
@@ -66,7 +73,7 @@ def _tilts(sized: DataFrame, sources: list, targets: dict) -> dict[str, float]:
         now = spark.createDataFrame([(k, tilt[k], mean[k]) for k in sorted(open_)], "key string, tilt double, mean double")
         x, rate = F.col("size") / F.col("mean"), MOST_COPIES / (1 + F.exp(-F.col("tilt") * F.col("size") / F.col("mean")))
         sums = (
-            alike.join(F.broadcast(now), "key").groupBy("key")  # one row per source
+            alike.join(F.broadcast(now) if len(open_) <= MOST_BROADCAST else now, "key").groupBy("key")
             .agg(F.sum(F.col("count") * F.col("size") * rate).alias("taken"),
                  F.sum(F.col("count") * F.col("size") * x * rate * (1 - rate / MOST_COPIES)).alias("slope"))
         )
@@ -84,18 +91,73 @@ def _tilts(sized: DataFrame, sources: list, targets: dict) -> dict[str, float]:
     return {k: t / mean[k] for k, t in tilt.items()}
 
 
-def _round(block: pd.DataFrame) -> pd.DataFrame:
-    """Round rates to copies, large documents first, carrying the words missed on to the next."""
-    block = block.sort_values(["size", "doc_id"], ascending=[False, True], kind="stable", ignore_index=True)
-    copies, missed = np.zeros(len(block), np.int64), 0.0
-    for i, (size, rate) in enumerate(zip(block["size"].tolist(), block["rate"].tolist())):
-        if not size:
-            copies[i] = round(rate)
-            continue
-        low, high = math.floor(rate), math.ceil(rate)
-        copies[i] = min(high, max(low, round(rate + missed / size)))
-        missed += (rate - copies[i]) * size
-    return block.assign(copies=copies).drop(columns=["rate", "key", "block"])
+def _measures() -> list[Column]:
+    """A document's source as a key, its words, the class of its size, and a number from 0 to 1 that its hash gives."""
+    size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    return [
+        F.coalesce(F.concat(F.lit("s"), F.col("source").cast("string")), F.lit("")).alias("key"), size.alias("size"),
+        (F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long"), "text"), 11) / float(1 << 53)).alias("draw"),
+    ]
+
+
+def _size_class() -> Column:
+    """0 for documents without words, else the binary digits of their size."""
+    return F.when(F.col("size") == 0, 0).otherwise(F.length(F.bin("size")))
+
+
+def _rate() -> Column:
+    return (
+        F.when(F.col("size") == 0, 1.0).when(F.col("tilt").isNotNull(), MOST_COPIES / (1 + F.exp(-F.col("tilt") * F.col("size"))))
+        .when(F.col("target") > 0, float(MOST_COPIES)).otherwise(0.0)
+    )
+
+
+def _place() -> Column:
+    """The least correction, in steps, beyond which a document is rounded up; below 0 if it is without one."""
+    return F.floor((F.col("draw") - (_rate() - F.floor(_rate()))) * STEPS)
+
+
+def _corrections(source: pd.DataFrame) -> pd.DataFrame:
+    """For each size class of a source, the correction that brings its words nearest to what is due, large ones first."""
+    missed = source["target"].iloc[0] - source["due"].sum()
+    found = []
+    for size_class, rows in sorted(source.groupby("size_class"), reverse=True):
+        rows = rows.sort_values("place")
+        missed += rows["due"].sum() - rows["least"].sum()
+        gained = np.concatenate([[0], np.cumsum(rows["more"].to_numpy())])
+        best = int(np.abs(gained - missed).argmin())
+        missed -= gained[best]
+        places = rows["place"].tolist()
+        found.append((source["key"].iloc[0], size_class, places[0] if best == 0 else places[best - 1] + 1))
+    return pd.DataFrame(found, columns=["key", "size_class", "correction"])
+
+
+def _plan(measured: DataFrame, share: float, weights: Sequence[float]) -> DataFrame:
+    """What decides a document's copies, by source and size class. ``measured`` has the columns of :func:`_measures`."""
+    spark = measured.sparkSession
+    totals = measured.groupBy("key").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs")).collect()  # one row per source
+    totals.sort(key=lambda s: (not s.key, s.key))
+    caps = [MOST_COPIES * s.source_size for s in totals]
+    shares = capped_shares(share * sum(s.source_size for s in totals), [weights[i % len(weights)] for i in range(len(totals))], caps)
+    targets = {s.key: t for s, t in zip(totals, shares)}
+    tilts = _tilts(measured, totals, targets)
+    sources = write_report(spark, spark.createDataFrame(
+        [(s.key, s.source_size, targets[s.key], tilts.get(s.key)) for s in totals], "key string, source_size long, target double, tilt double"
+    ), "mix-sources")
+    least, words = F.floor(_rate()), F.col("size")
+    steps = measured.join(sources, "key").groupBy("key", "target", _size_class().alias("size_class"), _place().alias("place")).agg(
+        F.sum(words * _rate()).alias("due"), F.sum(words * least).alias("least"),
+        F.sum(words * (F.least(least + 1, F.lit(MOST_COPIES)) - least)).alias("more"),
+    )
+    corrections = steps.groupBy("key").applyInPandas(_corrections, "key string, size_class int, correction long")
+    return write_report(spark, corrections.join(sources, "key"), "mix-plan")
+
+
+def _with_copies(measured: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add ``copies``. The plan is a written table, so Spark knows its size and broadcasts it only if it is small."""
+    up = (F.col("size") > 0) & (_place() < F.col("correction"))
+    copies = F.least(F.floor(_rate()) + up.cast("int"), F.lit(MOST_COPIES))
+    return measured.withColumn("size_class", _size_class()).join(plan, ["key", "size_class"]).withColumn("copies", copies.cast("long"))
 
 
 def mix_sources(docs: DataFrame, share: float = 1.5, weights: Sequence[float] = (5, 2, 1)) -> DataFrame:
@@ -105,48 +167,23 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: Sequence[float] =
     none may exceed ``MOST_COPIES`` times its own words. ``docs`` needs
     ``doc_id``, ``text`` and ``source``. Returns one row per input row:
     ``doc_id``, ``size`` (words of the text; 0 for a null text),
-    ``source_size``, ``target``, ``taken`` (``copies`` times ``size``),
-    ``copies`` and ``text_hash``. Documents without words count as one copy.
-    An empty table gives an empty result.
+    ``source_size``, ``target``, ``taken`` (``copies`` times ``size``) and
+    ``copies``. Documents without words count as one copy. Rows equal in
+    ``doc_id``, ``text`` and ``source`` get equally many copies each. An empty
+    table gives an empty result.
     """
-    spark = docs.sparkSession
-    sized = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
-        F.coalesce(F.concat(F.lit("s"), F.col("source").cast("string")), F.lit("")).alias("key"),
-        F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
-    )
-    sized = write_report(spark, sized, "document-sizes")
-    totals = sized.groupBy("key").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs")).collect()  # one row per source
-    totals.sort(key=lambda s: (not s.key, s.key))
-    caps = [MOST_COPIES * s.source_size for s in totals]
-    shares = capped_shares(share * sum(s.source_size for s in totals), [weights[i % len(weights)] for i in range(len(totals))], caps)
-    targets = {s.key: t for s, t in zip(totals, shares)}
-    tilts = _tilts(sized, totals, targets)
-    plan = spark.createDataFrame(
-        [(s.key, s.source_size, targets[s.key], tilts.get(s.key), -(-s.n_docs // BLOCK_ROWS)) for s in totals],
-        "key string, source_size long, target double, tilt double, blocks long",
-    )
-    rate = (
-        F.when(F.col("size") == 0, 1.0).when(F.col("tilt").isNotNull(), MOST_COPIES / (1 + F.exp(-F.col("tilt") * F.col("size"))))
-        .when(F.col("target") > 0, float(MOST_COPIES)).otherwise(0.0)
-    )
-    rated = (
-        sized.join(F.broadcast(plan), "key")  # one row per source
-        .withColumn("rate", rate).withColumn("block", F.pmod(F.xxhash64("doc_id", "text_hash"), "blocks")).drop("tilt", "blocks")
-    )
-    rounded = rated.groupBy("key", "block").applyInPandas(
-        _round, "doc_id long, text_hash long, size long, source_size long, target double, copies long"
-    )
-    return rounded.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "text_hash")
+    measured = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *_measures())
+    measured = write_report(docs.sparkSession, measured, "document-sizes")
+    mixed = _with_copies(measured, _plan(measured, share, weights))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 
 def mixed_documents(docs: DataFrame, share: float = 1.5, weights: Sequence[float] = (5, 2, 1)) -> DataFrame:
-    """The mix itself: every document as many times as :func:`mix_sources` takes it, with all its columns."""
-    plan = mix_sources(docs, share, weights).select("doc_id", "text_hash", "copies").dropDuplicates(["doc_id", "text_hash"])
-    plan = write_report(docs.sparkSession, plan.where("copies > 0"), "mix-copies")
-    taken = docs.join(plan, docs["doc_id"].eqNullSafe(plan["doc_id"]) & (F.xxhash64(docs["text"]) == plan["text_hash"]))
-    repeated = taken.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
-    return repeated.drop("_copy")
+    """The mix itself: every row as many times as :func:`mix_sources` takes it, with all its columns, whatever their names."""
+    plan = _plan(write_report(docs.sparkSession, docs.select(*_measures()), "document-sizes"), share, weights)
+    whole = docs.select(F.struct("*").alias("document"), *_measures())
+    taken = _with_copies(whole, plan).where("copies > 0")
+    return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("document.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
