@@ -40,6 +40,10 @@ from kpiforge.sources.tables import read_table
 BATCH_ROWS = 256
 #: Pieces whose ids a Python worker remembers, from one task to the next; beyond that it starts afresh.
 REMEMBERED = 1_000_000
+#: A file holds at least about so many documents, if there are as many.
+PART_ROWS = 500
+#: Where documents without an id stand in the order.
+NO_ID = -(1 << 63)
 
 
 class Encoder:
@@ -148,22 +152,38 @@ def _store(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
 
 
-def _write(shared, folder: str, length: int, end_id: int) -> Callable:
+def _encode(shared, cuts: np.ndarray) -> Callable:
+    """Rows of ``part``, ``doc_id`` and the ids' bytes. Rows whose id is a cut may lie on either side of it."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sequences, sink = None, None, None
+        encoder = _encoder(*shared.value)
+        for batch in batches:
+            for row, ids, first in encoder.texts(batch.column("text")):
+                names = batch.column("doc_id").slice(row, len(first) - 1)
+                offsets = (first * encoder.kind.itemsize).astype(np.int32)
+                packed = pa.Array.from_buffers(pa.binary(), len(names), [None, pa.py_buffer(offsets), pa.py_buffer(ids.tobytes())])
+                keys = names.fill_null(NO_ID).to_numpy()
+                part, last = np.searchsorted(cuts, keys), np.searchsorted(cuts, keys, "right")
+                for i in np.flatnonzero(last > part):  # an id that fills several parts is dealt out over them
+                    part[i] += zlib.crc32(packed[i].as_buffer()) % (last[i] - part[i] + 1)
+                yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), names, packed], ["part", "doc_id", "ids"])
+
+    return run
+
+
+def _write(kind: str, folder: str, length: int, end_id: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequences, sink = None, None
         part = TaskContext.get().partitionId()
         store, base = _store(folder)
         path = f"{base}/{part:06d}-{uuid.uuid4().hex}.arrow"
         for batch in batches:
-            if encoder is None:
-                encoder = _encoder(*shared.value)
+            if sequences is None:
                 store.create_dir(base, recursive=True)
                 sink = store.open_output_stream(path)
-                sequences = _Sequences(sink, length, encoder.kind)
-            names = batch.column("doc_id").to_pylist()
-            for row, ids, first in encoder.texts(batch.column("text")):
-                for i in range(len(first) - 1):
-                    sequences.add(names[row + i], ids[first[i] : first[i + 1]], end_id)
+                sequences = _Sequences(sink, length, np.dtype(kind))
+            for name, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
+                sequences.add(name, np.frombuffer(ids.as_buffer(), kind), end_id)
         if sequences is not None:
             sequences.close()
             sink.close()
@@ -174,22 +194,33 @@ def _write(shared, folder: str, length: int, end_id: int) -> Callable:
     return run
 
 
+def _cuts(docs: DataFrame) -> np.ndarray:
+    """Ids that cut the documents into about equally many, one part less than shuffle partitions at most. Reads no texts."""
+    most = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    found = docs.agg(F.count("*").alias("n"), F.percentile_approx(key, [i / most for i in range(1, most)] or [0.5], 100 * most).alias("at")).first()
+    parts = min(most, -(-found.n // PART_ROWS))
+    return np.array([found.at[i * most // parts - 1] for i in range(1, parts)], np.int64)
+
+
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, length: int = 2048, end_id: int = 2) -> DataFrame:
     """Encode whole texts and write them below ``folder`` in ascending ``doc_id`` order.
 
     ``folder`` is a place that all executors share; without a scheme it lies on the cluster's default file system. Every
     document is followed by ``end_id``; a null text counts as empty. Rows that
     repeat a ``doc_id`` are all written, next to each other; a null ``doc_id``
-    comes first. Returns the manifest: one row per file with ``part`` (the
-    files' order), ``file``, ``n_sequences`` and ``n_tokens``.
+    comes first. Texts are encoded where they lie, and only their ids are shuffled. Returns the manifest: one row per file with
+    ``part`` (the files' order), ``file``, ``n_sequences`` and ``n_tokens``.
     """
     folder = full_address(docs.sparkSession, folder)
     tokenizer = Tokenizer.from_file(tokenizer_file)
     kind = "uint16" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "uint32"
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer.to_str(), character_classes(tokenizer), kind))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    manifest = ordered.mapInArrow(_write(shared, f"{folder}/sequences", length, end_id), "part long, file string, n_sequences long, n_tokens long")
+    cuts = _cuts(docs)
+    encoded = texts.mapInArrow(_encode(shared, cuts), "part int, doc_id long, ids binary")
+    ordered = encoded.repartitionById(len(cuts) + 1, "part").sortWithinPartitions("doc_id", "ids").select("doc_id", "ids")
+    manifest = ordered.mapInArrow(_write(kind, f"{folder}/sequences", length, end_id), "part long, file string, n_sequences long, n_tokens long")
     return write_table(manifest, f"{folder}/manifest")
 
 
