@@ -128,6 +128,7 @@ def _exact(threshold: float) -> Callable:
             cosine = []
             for a, b in zip(batch.column("vector_a"), batch.column("vector_b")):
                 a, b = (x.values.to_numpy(zero_copy_only=False) for x in (a, b))
+                a, b = a / np.abs(a).max(), b / np.abs(b).max()  # squares of very large or small numbers leave the range of doubles
                 cosine.append(float(a @ b / np.sqrt((a @ a) * (b @ b))))
             yield batch.select(["a", "b", "copies_a", "copies_b"]).filter(pa.array(np.array(cosine) >= threshold))
 
@@ -142,21 +143,23 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     ``component_id`` (the smallest ``vec_id`` reachable) and ``kept`` (whether
     that is the row's own). A vector that is null, empty, zero or has a null or
     non-finite component links with nothing, and vectors of different lengths
-    don't link. Rows that repeat a ``vec_id`` count as vectors of their own.
+    don't link. Rows that repeat a ``vec_id`` count as vectors of their own. One with
+    a null ``vec_id`` links like any other; its ``component_id`` is null only if no
+    row that it reaches has an id.
     """
     spark = vectors.sparkSession
     numbers = F.col("embedding").cast("array<double>")
     odd = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     usable = F.coalesce(~F.exists("vector", odd) & F.exists("vector", lambda x: x != 0), F.lit(False))
     named = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), numbers.alias("vector")).withColumn("usable", usable)
-    # Two 64-bit hashes name equal vectors.
+    # Two 64-bit hashes name equal vectors; the first one alone numbers them.
     named = named.withColumn("key_1", F.when(F.col("usable"), F.xxhash64("vector"))).withColumn(
         "key_2", F.when(F.col("usable"), F.xxhash64("vector", F.lit(1)))
     )
     classes = (
         named.where("usable").groupBy("key_1", "key_2")
-        .agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
-        .withColumn("dims", F.size("vector"))
+        .agg(F.min("vec_id").alias("lowest"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        .withColumn("class_id", F.col("key_1")).withColumn("dims", F.size("vector"))
     )
     classes = write_report(spark, classes, "vector-classes")
     sizes = {r.dims: r["count"] for r in classes.groupBy("dims").count().collect()}  # one row per vector length
@@ -185,14 +188,16 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
         .groupBy(F.col("a").alias("class_id")).agg(F.sum("n").alias("links"))
     )
     groups = connected_components(found.where("n is null").select("a", "b").union(again.select("a", "b")))
+    groups = write_report(spark, groups.withColumnRenamed("node", "class_id"), "vector-groups")
+    lowest = groups.join(classes.select("class_id", "lowest"), "class_id").groupBy("component").agg(F.min("lowest").alias("reached"))
     labels = (
-        classes.select("key_1", "key_2", "class_id", "copies").join(links, "class_id", "left")
-        .join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
-        .select("key_1", "key_2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "class_id").alias("group"))
+        classes.select("key_1", "key_2", "class_id", "lowest", "copies").join(links, "class_id", "left")
+        .join(groups.join(lowest, "component"), "class_id", "left")
+        .select("key_1", "key_2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("reached", "lowest").alias("group"))
     )
     return named.join(labels, ["key_1", "key_2"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("group", "vec_id").alias("component_id"),
-        F.coalesce(F.col("vec_id") == F.coalesce("group", "vec_id"), F.lit(True)).alias("kept"),
+        F.col("vec_id").eqNullSafe(F.coalesce("group", "vec_id")).alias("kept"),
     )
 
 
