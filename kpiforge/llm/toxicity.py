@@ -34,6 +34,10 @@ BEGINNINGS = (4, 6)
 #: lies so many standard deviations from that of all examples.
 LEAST_DOCUMENTS = 4
 LEAST_DEVIATION = 4.0
+#: Of the commonest terms, so many are also looked at in pairs, and kept if a pair's share of toxic
+#: examples lies so many standard deviations from that of either term.
+PAIRED_TERMS = 1000
+LEAST_PAIR_DEVIATION = 6.0
 FACTORS = 4
 EPOCHS = 12
 #: A document with this score or more counts as toxic.
@@ -84,11 +88,29 @@ def _telling(documents: list[np.ndarray], toxic: np.ndarray, share: float) -> np
     return np.flatnonzero((held >= LEAST_DOCUMENTS) & (deviation >= LEAST_DEVIATION))
 
 
+def _telling_together(documents: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """The slots of common terms that say something about the label in pairs, even if nothing alone."""
+    if not documents:
+        return np.empty(0, np.int64)
+    held = np.bincount(np.concatenate(documents), minlength=SLOTS)
+    spread = held * (len(documents) - held)  # a term of all documents or none can't matter
+    common = np.argsort(-spread, kind="stable")[:PAIRED_TERMS]
+    common = np.sort(common[spread[common] > 0])
+    both, marked = np.zeros((2, len(common), len(common)))
+    for low in range(0, len(documents), 1000):
+        holds = np.stack([np.isin(common, d, assume_unique=True) for d in documents[low : low + 1000]]).astype(np.float32)
+        both += holds.T @ holds
+        marked += holds.T @ (holds * toxic[low : low + 1000, None].astype(np.float32))
+    alone = (marked.diagonal() + 0.5) / (both.diagonal() + 1)
+    deviation = np.abs(marked - both * alone) / np.sqrt(np.maximum(both, 1) * alone * (1 - alone))
+    return common[(np.minimum(deviation, deviation.T) >= LEAST_PAIR_DEVIATION).any(axis=1)]
+
+
 def fit(documents: list[np.ndarray], toxic: np.ndarray, seed: int = 7) -> Model:
     """Fit the model with AdaGrad on the logistic loss. Without examples of both labels it is their share."""
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
     bias = float(np.log(share / (1 - share)))
-    kept = _telling(documents, toxic, share)
+    kept = np.union1d(_telling(documents, toxic, share), _telling_together(documents, toxic))
     row = np.zeros(SLOTS, np.int32)
     row[kept] = np.arange(1, len(kept) + 1)
     rng = np.random.default_rng(seed)

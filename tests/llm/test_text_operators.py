@@ -266,9 +266,13 @@ def test_perspectives(spark):
 
 def test_perspectives_of_a_long_conversation(spark):
     # A made-up conversation in which bob speaks only at the start and the rules change once.
-    rows = [(None, 0, "system", "Be kind"), (None, 1, "bob", "Hi"), (None, 450, "system", "Be brief")]
-    rows += [(None, k, "ann" if k % 2 else "eve", f"t{k}") for k in range(2, 600) if k != 450]
-    found = perspectives.rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    rows = [(5, 0, "system", "Be kind"), (5, 1, "bob", "Hi"), (5, 450, "system", "Be brief")]
+    rows += [(5, k, "ann" if k % 2 else "eve", f"t{k}") for k in range(2, 600) if k != 450]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    whole = {r.assistant: r for r in perspectives.rotate_perspectives(turns).collect()}
+    assert set(whole) == {"ann", "bob", "eve"} and {(r.part, r.n_turns) for r in whole.values()} == {(0, 600)}
+    assert [whole["bob"].text[s.start : s.stop] for s in whole["bob"].learn] == ["Hi<|im_end|>"] and len(whole["ann"].learn) == 299
+    found = perspectives.rotate_perspectives(turns, part_turns=200).collect()
     got = {(r.assistant, r.part): r for r in found}
     assert set(got) == {("bob", 0), *((name, part) for name in ("ann", "eve") for part in range(3))} and len(found) == len(got)
     for (_, part), r in got.items():
