@@ -108,3 +108,38 @@ def test_churn_risk_without_history(spark):
     payments = spark.createDataFrame(rows, "user_id long, game_name string, payment_date date, revenue_amount_usd decimal(18,2)")
     assert {tuple(r) for r in retention.churn_risk(payments).collect()} == {(1, 0.5, False), (2, 0.5, True)}
     assert retention.churn_risk(payments, dt.date(2023, 12, 1)).count() == 0
+
+
+def test_forecast_finds_the_best_users_and_ignores_the_future(spark, sf001):
+    payments = read_table(spark, sf001, "game_payments")
+    rows = retention.revenue_forecast(payments).toPandas().astype({"actual_revenue": float})
+    best = rows.nlargest(len(rows) // 5, "expected_revenue")
+    assert best.actual_revenue.sum() >= 0.5 * rows.actual_revenue.sum()
+    assert rows.expected_revenue.mean() == pytest.approx(rows.actual_revenue.mean(), rel=0.3)
+    plain = payments.toPandas()
+    day = pd.to_datetime(plain.payment_date)
+    assert set(rows.user_id) == set(plain.user_id[day < "2023-09-01"])
+    spent = plain[(day >= "2023-09-01") & (day < "2023-12-01")].groupby("user_id").revenue_amount_usd.sum().astype(float)
+    assert np.allclose(rows.actual_revenue, rows.user_id.map(spent).fillna(0))
+    changed = retention.revenue_forecast(payments.where("payment_date < '2023-09-01'")).toPandas()
+    both = rows.merge(changed, on="user_id")
+    assert len(both) == len(rows) and np.allclose(both.expected_revenue_x, both.expected_revenue_y, atol=1e-9)
+    assert not changed.actual_revenue.astype(float).any()
+
+
+def test_snapshots_sum_what_was_known(spark):
+    # Made-up payments of one user, one of them late, one without an amount and one without a date.
+    rows = [(1, dt.date(2023, 1, 9), 10), (1, dt.date(2023, 3, 2), 4), (1, dt.date(2023, 3, 30), None), (1, dt.date(2023, 4, 1), -1),
+            (1, dt.date(2023, 7, 1), 50), (1, None, 9), (2, dt.date(2023, 4, 2), 5)]
+    payments = spark.createDataFrame(rows, "user_id long, payment_date date, revenue_amount_usd long").select(
+        "user_id", "payment_date", F.col("revenue_amount_usd").cast("decimal(18,2)"))
+    (got,) = retention.snapshots(payments, [dt.date(2023, 3, 1)]).collect()
+    assert (got.user_id, got.quiet, got.months_known, got.months_paid, got.spent_last, got.spent_recently, got.label) == (1, 0, 3, 2, 4, 10, -1)
+
+
+def test_forecast_without_history(spark):
+    rows = [(1, dt.date(2023, 8, 5), 3), (None, dt.date(2023, 7, 9), 4), (None, dt.date(2023, 9, 9), 2), (2, dt.date(2023, 9, 9), 2)]  # made-up payments
+    payments = spark.createDataFrame(rows, "user_id long, payment_date date, revenue_amount_usd long").select(
+        "user_id", "payment_date", F.col("revenue_amount_usd").cast("decimal(18,2)"))
+    assert {tuple(r) for r in retention.revenue_forecast(payments).collect()} == {(1, 9.0, Decimal(0)), (None, 6.0, Decimal(2))}
+    assert retention.revenue_forecast(payments.where("false")).count() == 0
