@@ -41,6 +41,8 @@ ORDINARY = 0.25
 #: Cost of verifying a candidate pair against that of an entry in the prefix index.
 VERIFY_COST = 16.0
 LONGEST_EXTENSION = 32
+#: Entries of the index travel with one number for a set's size, times this, plus the shingles that a partner must share.
+SIZE_STEP = 64
 #: How often shingles that no similar pair can share are taken out of the index, which makes others lose their use.
 PRUNINGS = 2
 #: 64-bit words in the parity sketch of a set.
@@ -141,10 +143,10 @@ def _prefixes(size: int, percent: int, frequent) -> Callable:
                 spread = lambda k, kind: pa.array(np.repeat(np.array([p[k] for p in parts], kind), lengths))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.concatenate([p[0] for p in parts]).view(np.int64)), spread(1, np.int64), spread(2, np.int32),
-                        spread(3, np.int32), pa.array(np.repeat(lengths, lengths).astype(np.int32)),
+                        pa.array(np.concatenate([p[0] for p in parts]).view(np.int64)), spread(1, np.int64),
+                        pa.array(np.repeat([p[2] * SIZE_STEP + p[3] for p in parts], lengths)),
                     ],
-                    ["shingle", "class_id", "n", "needed", "front"],
+                    ["shingle", "class_id", "sizes"],
                 )
 
     return run
@@ -189,12 +191,15 @@ def near_duplicates(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataF
     order = np.argsort(known)
     frequent = spark.sparkContext.broadcast((known[order], held[order]))
 
-    index = texts.mapInArrow(_prefixes(ngram, percent, frequent), "shingle long, class_id long, n int, needed int, front int")
+    index = texts.mapInArrow(_prefixes(ngram, percent, frequent), "shingle long, class_id long, sizes long")
     index = _shared(index.repartition("shingle").dropDuplicates(["shingle", "class_id"]))
+    # The shingles behind a front are as many as similar sets have in common at least, less those that a partner must share.
+    behind = F.expr(f"cast((cast({percent} as long) * n + 99) div 100 - needed as int)")
+    index = index.selectExpr("shingle", "class_id", f"cast(sizes div {SIZE_STEP} as int) as n", f"cast(sizes % {SIZE_STEP} as int) as needed")
     for _ in range(PRUNINGS):
         # Of two fronts one ends first in the common order. What its shingles have in common with the other set is at the
         # other's front too, so its class can share its reach at most. The other class may share more than its own reach.
-        index = index.withColumn("reach", F.col("n") - F.col("front") + F.count("*").over(Window.partitionBy("class_id")).cast("int"))
+        index = index.withColumn("reach", behind + F.count("*").over(Window.partitionBy("class_id")).cast("int"))
         index = _shared(index, f"100 * reach >= {percent} * n")
     same = Window.partitionBy("shingle")
     index = index.withColumn("low", F.min(F.struct("class_id", "n", "needed", "reach")).over(same))

@@ -182,6 +182,26 @@ def test_benchmark_items_in_long_documents(spark):
     assert sorted(r.doc_id for r in clean.collect()) == [6, 7, 8]
 
 
+def test_edited_benchmark_items_match_all_pairs(spark):
+    """Made-up items of 5 to 120 words in long documents, whole or with words changed, some below the wanted share."""
+    rng = random.Random(21)
+    items = [[f"q{i}n{k}" for k in range(rng.choice([5, 7, 12, 30, 60, 120]))] for i in range(60)]
+    texts = []
+    for i in range(240):
+        item = list(items[i % 60])
+        for at in rng.sample(range(len(item)), min(len(item), rng.choice([0, 1, 1, 2, 4]))):
+            item[at] = "edited"
+        cut = rng.randrange(len(item))
+        filler = [rng.choices(WORDS, k=rng.randint(0, 700)) for _ in range(3)]
+        texts.append(" ".join(filler[0] + item[:cut] + (filler[1] if i % 5 == 0 else []) + item[cut:] + filler[2]))
+    shingles = lambda words: {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+    held, wanted = [shingles(t.split()) for t in texts], [shingles(w) for w in items]
+    want = {(d, i): (len(h & w), len(w)) for d, h in enumerate(held) for i, w in enumerate(wanted) if len(h & w) >= 0.8 * len(w)}
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.n_shared, r.n_item) for r in decontamination.benchmark_matches(_docs(spark, texts), benchmark).collect()}
+    assert got == want and any(a < b for a, b in want.values()) and len(want) < 240
+
+
 def test_short_benchmark_items_are_never_missed():
     rng = np.random.default_rng(9)
     texts = [" ".join(f"i{k}w{n}" for n in range(5 + k % 3)) for k in range(2000)]
