@@ -10,7 +10,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -64,9 +63,11 @@ def churn_risk(payments: DataFrame, month: dt.date = MONTH) -> DataFrame:
     else:
         vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
         model = LogisticRegression(regParam=0.001, maxIter=50).fit(vectors.transform(examples))
-        chance = vector_to_array("probability")
+        # The model's own transform would send its training summary to the tasks, and with it the session, which can't always be sent.
+        weighed = sum((F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)), F.lit(float(model.intercept)))
         # A model that has never seen a user leave knows one class only.
-        scored = model.transform(vectors.transform(users)).select("user_id", (chance[1] if model.numClasses > 1 else F.lit(0.0)).alias("churn_probability"))
+        chance = 1 / (1 + F.exp(-weighed)) if model.numClasses > 1 else F.lit(0.0)
+        scored = users.select("user_id", chance.alias("churn_probability"))
     stayed = payments.where(month_start(F.col("payment_date")) == after).select("user_id").distinct().withColumn("stayed", F.lit(True))
     return scored.join(stayed, "user_id", "left").select("user_id", "churn_probability", F.col("stayed").isNull().alias("churned"))
 

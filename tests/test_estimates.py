@@ -11,6 +11,7 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from kpiforge.operators.resampling import ratio_intervals
@@ -110,6 +111,18 @@ def test_churn_risk_without_history(spark):
     assert retention.churn_risk(payments, dt.date(2023, 12, 1)).count() == 0
 
 
+def test_churn_risk_in_a_session_that_observes(spark):
+    # Made-up payments: even users pay in every month, odd ones once.
+    rows = [(u, "g", dt.date(2023, m, 5), Decimal(3)) for u in range(40) for m in range(6, 12) if u % 2 == 0 or m == 6 + u % 5]
+    payments = spark.createDataFrame(rows, "user_id long, game_name string, payment_date date, revenue_amount_usd decimal(18,2)")
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    risks = {r.user_id: r.churn_probability for r in retention.churn_risk(payments).collect()}
+    assert set(risks) == {*range(0, 40, 2), 9, 19, 29, 39}
+    assert max(p for u, p in risks.items() if u % 2 == 0) < 0.5 < min(p for u, p in risks.items() if u % 2)
+
+
 def test_forecast_finds_the_best_users_and_ignores_the_future(spark, sf001):
     payments = read_table(spark, sf001, "game_payments")
     rows = retention.revenue_forecast(payments).toPandas().astype({"actual_revenue": float})
