@@ -92,6 +92,17 @@ def test_rolling_conversion(spark, folder, request):
     assert_matches_sql(experiments.ab_rolling_conversion(spark, tables), experiments.AB_ROLLING_CONVERSION_SQL, tables)
 
 
+def test_rolling_means_bring_no_group_into_one_task(spark):
+    rows = spark.range(1000).selectExpr("'a' as g", "id as t", "id % 7 as v")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = rolling_means(rows, ["g"], ["t"], ["v"], 7, 100)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_churn_risk_ranks_users_and_ignores_the_future(spark, sf001):
     payments = read_table(spark, sf001, "game_payments")
     rows = retention.churn_risk(payments).toPandas()
