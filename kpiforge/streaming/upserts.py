@@ -80,17 +80,34 @@ class KeyedSums:
             return None
         if versions is None:
             raise ValueError(f"{self.path} has applied batches but no versions")
-        latest = versions.join(applied, "batch_id", "left_semi").groupBy("month").agg(F.max("batch_id").alias("v"))
+        latest = versions.join(F.broadcast(applied), "batch_id", "left_semi").groupBy("month").agg(F.max("batch_id").alias("v"))
         if latest.isEmpty():  # only empty batches so far
             return None
         state = spark.read.parquet(f"{self.path}/state")
-        return state.join(latest, ["v", "month"], "left_semi")
+        return state.join(F.broadcast(latest), ["v", "month"], "left_semi")  # one row per month
 
     def state(self, spark: SparkSession) -> DataFrame | None:
         """The table after the last applied batch, or None before the first row."""
         current = self._current(spark)
         return None if current is None else current.select(*self.keys, *self._measures)
 
+    def _merged(self, previous: DataFrame | None, batch: DataFrame, months: Sequence[int]) -> DataFrame:
+        """The rows of ``months`` with the batch merged in.
+
+        Rows move once, to the file of their month that they are written to, and are summed
+        there. The batch is summed before, so a key with many new rows arrives as one.
+        """
+        combined = self._with_month(self._partials(batch))
+        if previous is not None:
+            combined = previous.where(F.col("month").isin(*months)).select(*self.keys, *self._measures, "month").unionByName(combined)
+        types = self.sum_types or {}
+        # A month's rows go to a few files, however many tasks there are.
+        placed = combined.withColumn("_file", F.pmod(F.xxhash64(*self.keys), F.lit(self.files_per_month)))
+        placed = placed.repartition(max(1, len(months) * self.files_per_month), "month", "_file")
+        return placed.groupBy("month", "_file", *self.keys).agg(
+            *[(F.sum(c).cast(types[c]) if c in types else F.sum(c)).alias(c) for c in self._measures]
+        ).select(*self.keys, "month", *self._measures)
+
     def merge(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> bool:
         """Merge one batch; returns False when the batch was already applied."""
         applied = self._read(spark, "applied")
@@ -100,19 +117,8 @@ class KeyedSums:
             last = applied.agg(F.max("batch_id")).first()[0]
             if batch_id < last:
                 raise ValueError(f"batch {batch_id} arrives after batch {last} was applied")
-        partials = self._with_month(self._partials(batch))
-        months = partials.select("month").distinct()
-        previous = self._current(spark)
-        combined = partials
-        if previous is not None:
-            touched = previous.join(months, "month", "left_semi").select(*self.keys, *self._measures, "month")
-            combined = touched.unionByName(partials)
-        types = self.sum_types or {}
-        merged = combined.groupBy(*self.keys, "month").agg(
-            *[(F.sum(c).cast(types[c]) if c in types else F.sum(c)).alias(c) for c in self._measures]
-        )
-        # A month's rows go to a few files, however many tasks there are.
-        merged = merged.repartition("month", F.pmod(F.xxhash64(*self.keys), F.lit(self.files_per_month)))
+        months = [row.month for row in self._with_month(batch).select("month").distinct().collect()]
+        merged = self._merged(self._current(spark), batch, months)
         merged.write.mode("overwrite").partitionBy("month").parquet(f"{self.path}/state/v={batch_id}")
         written = spark.read.schema(merged.schema).parquet(f"{self.path}/state/v={batch_id}").select("month").distinct()
         written.write.mode("overwrite").parquet(f"{self.path}/versions/batch_id={batch_id}")

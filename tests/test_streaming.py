@@ -126,3 +126,21 @@ def test_merged_tables_keep_their_declared_types(spark):
     types = dict((f.name, f.dataType.simpleString()) for f in upserts.current_monthly_revenue(spark, table).schema.fields)
     assert types == {"payment_month": "date", "user_id": "bigint", "game_name": "string",
                      "total_revenue": "decimal(28,2)", "payment_count": "bigint"}
+
+
+def test_a_merge_moves_the_kept_rows_once(spark, tmp_path):
+    # Made-up sums; without broadcasts by size, as with large tables.
+    table = upserts.KeyedSums(str(tmp_path), ["day", "name"], {"total": F.col("v")}, month="day")
+    batch = spark.range(20).selectExpr("date'2023-01-01' + cast(id * 5 as int) as day", "'n' as name", "id as v")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        table.merge(spark, batch, 0)
+        table.merge(spark, batch, 1)
+        plan = table._merged(table._current(spark), batch, [202301])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" not in plan
+    kept = plan[: plan.index("Union")]
+    assert kept.count("Exchange hashpartitioning") == 1
+    assert {r.day: r.total for r in table.state(spark).collect()} == {r.day: 2 * r.v for r in batch.collect()}
