@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,6 +58,12 @@ def capped_shares(total: float, weights: Sequence[float], caps: Sequence[float])
     return shares
 
 
+def _small_table(spark: SparkSession, rows: list[tuple], **types: pa.DataType) -> DataFrame:
+    """A table of the driver's rows. As an Arrow table it is part of the plan; a list of rows would start Python workers of its own."""
+    columns = zip(*rows) if rows else [[]] * len(types)
+    return spark.createDataFrame(pa.table({name: pa.array(c, kind) for (name, kind), c in zip(types.items(), columns)}))
+
+
 def _tilts(sized: DataFrame, sources: list, targets: dict) -> dict[str, float]:
     """The tilt of every source whose target lies between nothing and all copies."""
     spark = sized.sparkSession
@@ -70,7 +77,7 @@ def _tilts(sized: DataFrame, sources: list, targets: dict) -> dict[str, float]:
     for _ in range(_MOST_STEPS):
         if not open_:
             break
-        now = spark.createDataFrame([(k, tilt[k], mean[k]) for k in sorted(open_)], "key string, tilt double, mean double")
+        now = _small_table(spark, [(k, tilt[k], mean[k]) for k in sorted(open_)], key=pa.string(), tilt=pa.float64(), mean=pa.float64())
         x, rate = F.col("size") / F.col("mean"), MOST_COPIES / (1 + F.exp(-F.col("tilt") * F.col("size") / F.col("mean")))
         sums = (
             alike.join(F.broadcast(now) if len(open_) <= MOST_BROADCAST else now, "key").groupBy("key")
@@ -141,8 +148,9 @@ def _plan(measured: DataFrame, share: float, weights: Sequence[float]) -> DataFr
     shares = capped_shares(share * sum(s.source_size for s in totals), [weights[i % len(weights)] for i in range(len(totals))], caps)
     targets = {s.key: t for s, t in zip(totals, shares)}
     tilts = _tilts(measured, totals, targets)
-    sources = write_report(spark, spark.createDataFrame(
-        [(s.key, s.source_size, targets[s.key], tilts.get(s.key)) for s in totals], "key string, source_size long, target double, tilt double"
+    sources = write_report(spark, _small_table(
+        spark, [(s.key, s.source_size, targets[s.key], tilts.get(s.key)) for s in totals],
+        key=pa.string(), source_size=pa.int64(), target=pa.float64(), tilt=pa.float64(),
     ), "mix-sources")
     least, words = F.floor(_rate()), F.col("size")
     steps = measured.join(sources, "key").groupBy("key", "target", _size_class().alias("size_class"), _place().alias("place")).agg(

@@ -77,6 +77,14 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
+def _often(shingles: np.ndarray) -> dict[str, pa.Array]:
+    """The shingles of a block that repeat often in it, and how often. Sorts ``shingles`` where they lie."""
+    shingles.sort()
+    again, more = np.unique(shingles[1:][shingles[1:] == shingles[:-1]], return_counts=True)
+    often = more + 1 > FREQUENT_SHARE * len(shingles)
+    return {"shingle": pa.array(again[often].view(np.int64)), "held": pa.array(more[often] + 1)}
+
+
 def _profile(size: int) -> Callable:
     """Per document its class and set size; per block of shingles those that repeat often in it."""
 
@@ -88,11 +96,9 @@ def _profile(size: int) -> Callable:
                 class_id=pa.array([class_of(s) for s in sets], pa.int64()),
                 sketch=pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64())),
             )
-            shingles = np.sort(np.concatenate(sets)) if sets else np.empty(0, np.uint64)
-            starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]])) if len(shingles) else np.empty(0, int)
-            counts = np.diff(np.append(starts, len(shingles)))
-            often = counts > max(1.0, FREQUENT_SHARE * len(shingles))
-            yield _rows(shingle=pa.array(shingles[starts[often]].view(np.int64)), held=pa.array(counts[often]))
+            shingles = np.concatenate([np.empty(0, np.uint64), *sets])
+            sets = None  # one copy of a batch's shingles is enough
+            yield _rows(**_often(shingles))
 
     return run
 

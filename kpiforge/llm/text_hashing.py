@@ -2,8 +2,8 @@
 
 A word is a run of bytes other than space and the control characters 0x09 to
 0x0D; letters A to Z hash like a to z. All of these separators are single
-bytes in UTF-8, so the work happens on the raw bytes of a column, a slice of
-about a megabyte at a time, without making a Python string per word.
+bytes in UTF-8, so the work happens on the raw bytes of a column, a slice at a
+time, without making a Python string per word.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+#: Texts are hashed in slices of about so many bytes. Each byte takes some 60 bytes of memory meanwhile, and a worker keeps
+#: much of what it once took.
+SLICE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15  # odd, so that its powers have inverses modulo 2**64
 _SEPARATORS = [0x20, *range(0x09, 0x0E)]
 
@@ -29,23 +31,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-@lru_cache(maxsize=4)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the base and of its inverse, modulo 2**64."""
     out = []
     for base in (_BASE, pow(_BASE, -1, 1 << 64)):
         steps = np.full(n, base, dtype=np.uint64)
         steps[0] = 1
-        out.append(np.multiply.accumulate(steps))
+        out.append(np.multiply.accumulate(steps, out=steps))
     return out[0], out[1]
 
 
+_slice_powers = lru_cache(maxsize=1)(_powers)
+
+
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Like :func:`_powers`, cached for rounded-up lengths."""
-    size = SLICE_BYTES * 2
-    while size < n:
-        size *= 2
-    return _powers(size)
+    """At least ``n`` powers like :func:`_powers`. Those for a slice are kept, those for a longer text are not."""
+    return _slice_powers(SLICE_BYTES) if n <= SLICE_BYTES else _powers(n)
 
 
 def _byte_values() -> np.ndarray:

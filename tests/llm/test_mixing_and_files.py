@@ -6,10 +6,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from kpiforge.llm.mixing import mix_sources, mixed_documents
+from kpiforge.llm.mixing import _small_table, mix_sources, mixed_documents
 from kpiforge.llm.pieces import default_tokenizer
 from kpiforge.llm.token_files import read_token_files, write_token_files
 
@@ -79,3 +80,10 @@ def test_token_files_of_no_documents(spark, tmp_path):
     none = spark.createDataFrame([], "doc_id long, text string")
     write_token_files(none, default_tokenizer(), str(tmp_path / "none"))
     assert read_token_files(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_small_tables_are_part_of_the_plan(spark):
+    made = _small_table(spark, [("a", 1.5), ("b", None)], key=pa.string(), tilt=pa.float64())
+    assert [tuple(r) for r in made.collect()] == [("a", 1.5), ("b", None)]
+    assert made._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation"
+    assert _small_table(spark, [], key=pa.string()).count() == 0

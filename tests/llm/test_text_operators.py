@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -311,3 +312,23 @@ def test_empty_tables(spark):
     assert mixing.mix_sources(none).count() == 0
     assert embedding_links.linked_vectors(none.select(F.col("doc_id").alias("vec_id"), F.array("score").alias("embedding"))).count() == 0
     assert page_text.main_texts(none.select(F.col("doc_id").alias("page_id"), F.col("source").alias("url"), F.col("text").alias("html"))).count() == 0
+
+
+def test_shingle_profiles_take_little_memory():
+    """The memory that a worker needs besides the sets of a batch does not grow with the batch."""
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices(WORDS, k=400)) for _ in range(1500)]  # made-up texts of 2.8 MB
+    texts += texts[:3]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text_hash": range(len(texts)), "text": texts})
+    sets = list(ngram_join.shingle_sets(batch["text"], 5))
+    tracemalloc.start()
+    try:
+        documents, often = ngram_join._profile(5)(iter([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * sum(s.nbytes for s in sets) + (20 << 20)
+    names, counts = np.unique(np.concatenate(sets), return_counts=True)
+    assert documents["n"].to_pylist() == [len(s) for s in sets]
+    assert often["shingle"].to_pylist() == names[counts > 1].view(np.int64).tolist()
+    assert often["held"].to_pylist() == counts[counts > 1].tolist()
